@@ -36,8 +36,13 @@ def _glob_dirs(spark: SparkSession, pattern: str):
 
 def stored_days(spark: SparkSession, root: str) -> list:
     """Days that have a partition directory under ``root``, sorted."""
+    return stored_days_by(spark, root, PARTITION_DATE)
+
+
+def stored_days_by(spark: SparkSession, root: str, column: str) -> list:
+    """Days that have a ``column=YYYY-MM-DD`` directory under ``root``, sorted."""
     days = set()
-    for status in _glob_dirs(spark, f"{root}/{PARTITION_DATE}=*"):
+    for status in _glob_dirs(spark, f"{root}/{column}=*"):
         value = status.getPath().getName().split("=", 1)[1]
         days.add(dt.date.fromisoformat(value))
     return sorted(days)
