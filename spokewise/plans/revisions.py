@@ -39,14 +39,14 @@ def _split_by_key(stored: DataFrame, ids: DataFrame, how: str) -> DataFrame:
     return no_key.unionByName(keyed.where(F.col(V.CID).isNotNull()).join(ids, V.CID, "left_anti")).drop(V.CID)
 
 
-def merge_revisions(spark: SparkSession, root: str, revisions: DataFrame, after, until) -> list:
-    """Merge revisions with ``after`` < revised_at <= ``until`` into the dataset at ``root``.
+def apply_latest_revisions(spark: SparkSession, root: str, window: DataFrame) -> list:
+    """Apply keyed revisions to the dataset at ``root``: each id's latest one wins.
 
-    The dataset must hold the source as of ``after``. Returns the days rewritten: those
-    whose multiset of stored rows changes. Other days' files are not touched, and a
-    rerun of the same window rewrites nothing further.
+    Stored rows of every id in ``window`` are replaced by that id's latest revision,
+    or removed when it is a withdrawal. Returns the days rewritten: those whose
+    multiset of stored rows changes. Other days' files are not touched, and applying
+    the same revisions again changes nothing further.
     """
-    window = V.published_between(revisions, after=after, until=until)
     winners = V.latest_revisions(window)
     ids = winners.select(V.CID)
     store = read_partitioned(spark, root)
@@ -71,6 +71,15 @@ def merge_revisions(spark: SparkSession, root: str, revisions: DataFrame, after,
     return days
 
 
+def merge_revisions(spark: SparkSession, root: str, revisions: DataFrame, after, until) -> list:
+    """Merge revisions with ``after`` < revised_at <= ``until`` into the dataset at ``root``.
+
+    The dataset must hold the source as of ``after``; afterwards it holds the source
+    as of ``until``. Returns the days rewritten.
+    """
+    return apply_latest_revisions(spark, root, V.published_between(revisions, after=after, until=until))
+
+
 def daily_summary(stored: DataFrame) -> DataFrame:
     """Per stored day: counted trips and the mean of non-null durations."""
     return stored.groupBy(F.col(PARTITION_DATE).alias("date")).agg(
