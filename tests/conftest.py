@@ -6,9 +6,6 @@ import duckdb
 import pytest
 from pyspark.sql import SparkSession
 
-TABLES = ("bike_trips", "trip_revisions", "load_runs")
-
-
 def data_root():
     root = os.environ.get("TEST_DATA_DIR")
     if not root:
@@ -63,10 +60,10 @@ def duck(tables):
     """A DuckDB connection with the tables of a folder registered as views."""
     con = duckdb.connect()
     con.execute("SET TimeZone = 'UTC'")
-    for t in TABLES:
-        path = os.path.join(tables, f"{t}.parquet")
-        if os.path.exists(path):
-            con.execute(f"CREATE VIEW {t} AS SELECT * FROM read_parquet('{path}')")
+    for name in sorted(os.listdir(tables)):
+        if name.endswith(".parquet"):
+            path = os.path.join(tables, name)
+            con.execute(f"CREATE VIEW {name[:-8]} AS SELECT * FROM read_parquet('{path}')")
     return con
 
 
