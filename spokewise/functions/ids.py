@@ -18,15 +18,19 @@ INT32_MIN, INT32_MAX = -(2**31), 2**31 - 1
 
 
 def lenient_int(col, bits: int = 32) -> Column:
-    """Convert a text column to BIGINT by the lenient rule; ``bits`` is 32 or 64."""
+    """Convert a text column to BIGINT by the lenient rule; ``bits`` is 32 or 64.
+
+    One regular expression extracts the signed integer part and a checked cast to the
+    target width both parses it and rejects values out of range; the bare-fraction
+    test runs only for values that fail the first form.
+    """
     if bits not in (32, 64):
         raise ValueError(f"bits must be 32 or 64, not {bits}")
     text = F.col(col) if isinstance(col, str) else col
-    whole = F.regexp_extract(text, INTEGER_PATTERN, 1).try_cast("bigint")
-    value = F.when(text.rlike(BARE_FRACTION_PATTERN), F.lit(0).cast("bigint")).otherwise(whole)
-    if bits == 32:
-        value = F.when(value.between(INT32_MIN, INT32_MAX), value)
-    return value
+    width = "int" if bits == 32 else "bigint"
+    whole = F.regexp_extract(text, INTEGER_PATTERN, 1).try_cast(width)
+    bare = F.when(text.rlike(BARE_FRACTION_PATTERN), F.lit(0))
+    return F.coalesce(whole, bare).cast("bigint")
 
 
 def lenient_int_sql(expr: str) -> str:

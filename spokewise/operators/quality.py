@@ -91,3 +91,18 @@ def load_audit(raw: DataFrame, stored: DataFrame) -> DataFrame:
 
 class AuditMismatch(AssertionError):
     """Some day's stored rows differ from its source rows."""
+
+
+# Longest plausible rental in minutes: one day.
+MAX_PLAUSIBLE_MINUTES = 1440
+
+
+def duration_outliers(stored: DataFrame, max_minutes: int = MAX_PLAUSIBLE_MINUTES) -> DataFrame:
+    """Per stored day: rows, missing durations, non-positive ones, and those over ``max_minutes``."""
+    d = F.col("duration_minutes")
+    return stored.groupBy(PARTITION_DATE).agg(
+        F.count(F.lit(1)).alias("rows"),
+        F.count_if(d.isNull()).alias("missing"),
+        F.count_if(d <= 0).alias("non_positive"),
+        F.count_if(d > max_minutes).alias("over_limit"),
+    )

@@ -38,6 +38,11 @@ def bike_relocations_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     return mobility.bike_relocations(source_trips(spark, tables_dir))
 
 
+def round_trip_share_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Share of round trips among each start station's trips."""
+    return mobility.round_trip_share(source_trips(spark, tables_dir))
+
+
 def station_rank_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Damped random-walk importance of each station."""
     return graph.station_rank(graph.station_edges(source_trips(spark, tables_dir)))
@@ -110,3 +115,9 @@ SELECT cells.station_id, cells.forecast_date, cells.hour_of_the_day,
 FROM cells JOIN calendar ON calendar.dow = dayofweek(cells.forecast_date)
 LEFT JOIN sums ON sums.station_id = cells.station_id AND sums.dow = dayofweek(cells.forecast_date)
               AND sums.hour_of_the_day = cells.hour_of_the_day"""
+
+ROUND_TRIP_SHARE_SQL = _WITH + """SELECT start_station_id AS station_id, COUNT(*) AS trips,
+       COUNT(*) FILTER (WHERE end_station_id IS NOT DISTINCT FROM start_station_id) AS round_trips,
+       (COUNT(*) FILTER (WHERE end_station_id IS NOT DISTINCT FROM start_station_id))::DOUBLE / COUNT(*)
+         AS round_trip_share
+FROM stored WHERE start_station_id IS NOT NULL GROUP BY start_station_id"""

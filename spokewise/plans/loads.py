@@ -23,7 +23,7 @@ from spokewise.sources.sinks import ReplaceResult, replace_days
 from spokewise.sources.trips import read_source, table_path
 from spokewise.workspace import new_run_folder
 
-# The run date the reference job falls back to when none is given.
+# Run date used when none is given.
 DEFAULT_RUN_DATE = "2024-04-30"
 # First run date of the daily schedule.
 SCHEDULE_START = "2023-12-13"

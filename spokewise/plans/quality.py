@@ -87,6 +87,11 @@ def id_conversion_failures_job(spark: SparkSession, tables_dir: str) -> DataFram
     return Q.id_conversion_failures(_source(spark, tables_dir))
 
 
+def duration_outliers_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per day, missing, non-positive and implausibly long durations among stored trips."""
+    return Q.duration_outliers(to_stored(_source(spark, tables_dir)))
+
+
 def repeated_trip_rows_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Source rows occurring more than once, with their number of copies."""
     return Q.repeated_rows(_source(spark, tables_dir))
@@ -197,3 +202,9 @@ PARTITIONED_WRITE_SQL = STORED_TRIPS_SQL
 TRIPS_PER_DAY_IN_RANGE_SQL = f"""SELECT partition_date AS date, COUNT(trip_id) AS trip_count
 FROM ({STORED_TRIPS_SQL}) WHERE partition_date BETWEEN DATE '2024-01-01' AND DATE '2024-01-31'
 GROUP BY partition_date"""
+
+DURATION_OUTLIERS_SQL = f"""SELECT partition_date, COUNT(*) AS rows,
+       COUNT(*) FILTER (WHERE duration_minutes IS NULL) AS missing,
+       COUNT(*) FILTER (WHERE duration_minutes <= 0) AS non_positive,
+       COUNT(*) FILTER (WHERE duration_minutes > 1440) AS over_limit
+FROM ({STORED_TRIPS_SQL}) GROUP BY partition_date"""

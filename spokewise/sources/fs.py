@@ -48,16 +48,30 @@ def stored_days_by(spark: SparkSession, root: str, column: str) -> list:
     return sorted(days)
 
 
-def stored_hours(spark: SparkSession, root: str, days) -> list:
-    """(day, hour) partition directories of the given days, sorted."""
+def stored_hours(spark: SparkSession, root: str, days, chunk: int = 200) -> list:
+    """(day, hour) partition directories of the given days, sorted.
+
+    Days are globbed together, ``chunk`` at a time, so a long range costs a few
+    listings rather than one per day.
+    """
+    days = sorted(set(days))
     found = []
-    for day in sorted(set(days)):
-        pattern = f"{root}/{PARTITION_DATE}={day.isoformat()}/{PARTITION_HOUR}=*"
+    for i in range(0, len(days), chunk):
+        names = ",".join(d.isoformat() for d in days[i : i + chunk])
+        pattern = f"{root}/{PARTITION_DATE}={{{names}}}/{PARTITION_HOUR}=*"
         for status in _glob_dirs(spark, pattern):
-            found.append((day, int(status.getPath().getName().split("=", 1)[1])))
+            jpath = status.getPath()
+            day = dt.date.fromisoformat(jpath.getParent().getName().split("=", 1)[1])
+            found.append((day, int(jpath.getName().split("=", 1)[1])))
     return sorted(found)
 
 
+def mkdirs(spark: SparkSession, path: str) -> None:
+    """Create ``path`` and its parents if missing."""
+    jpath, fs = _path(spark, path)
+    fs.mkdirs(jpath)
+
+
 def partition_file_counts(spark: SparkSession, root: str, first=None, last=None) -> list:
     """(day, hour, number of visible data files) of every partition, within the days given."""
     result = []

@@ -13,6 +13,7 @@ SQL_CASES = [
     (A.station_flow_balance_job, A.STATION_FLOW_BALANCE_SQL),
     (A.bike_relocations_job, A.BIKE_RELOCATIONS_SQL),
     (A.hourly_demand_forecast_job, A.HOURLY_DEMAND_FORECAST_SQL),
+    (A.round_trip_share_job, A.ROUND_TRIP_SHARE_SQL),
 ]
 
 

@@ -18,6 +18,7 @@ CASES = [
     (Q.daily_load_audit_job, Q.DAILY_LOAD_AUDIT_SQL),
     (Q.partition_inventory_job, R.PARTITION_INVENTORY_SQL),
     (Q.trips_per_day_in_range_job, Q.TRIPS_PER_DAY_IN_RANGE_SQL),
+    (Q.duration_outliers_job, Q.DURATION_OUTLIERS_SQL),
 ]
 
 
