@@ -1,8 +1,8 @@
 """Approximate per-day statistics and frequent routes, computed with bounded memory.
 
-Distinct bikes use HyperLogLog++ and quantiles use Greenwald-Khanna summaries; both
-merge map-side partial states, so each task keeps a fixed-size sketch per day
-however many trips the day holds.
+Distinct bikes use HyperLogLog sketches (exact while a day has few bikes) and
+quantiles use Greenwald-Khanna summaries; both merge map-side partial states, so each
+task keeps a fixed-size sketch per day however many trips the day holds.
 """
 
 from pyspark.sql import DataFrame
@@ -11,16 +11,25 @@ from pyspark.sql import functions as F
 from spokewise.operators.ranking import top_k
 from spokewise.schema import PARTITION_DATE
 
-# Relative standard deviation of the distinct-count sketch: estimates stay well within 5%.
-DISTINCT_RSD = 0.01
+# Log2 of the distinct-count sketch's buckets: relative standard error about 0.8%,
+# so estimates stay well within 5%.
+DISTINCT_LG_K = 14
 # Quantile sketch accuracy: rank error at most n / QUANTILE_ACCURACY.
 QUANTILE_ACCURACY = 10_000
 
 
-def approx_distinct_bikes_per_day(trips: DataFrame, rsd: float = DISTINCT_RSD) -> DataFrame:
+def daily_bike_sketches(trips: DataFrame, lg_k: int = DISTINCT_LG_K) -> DataFrame:
+    """One mergeable distinct-bike sketch per stored day (partition_date, bikes_sketch).
+
+    Stored, these answer distinct bikes over any range of days with a union.
+    """
+    return trips.groupBy(PARTITION_DATE).agg(F.hll_sketch_agg("bike_id", lg_k).alias("bikes_sketch"))
+
+
+def approx_distinct_bikes_per_day(trips: DataFrame, lg_k: int = DISTINCT_LG_K) -> DataFrame:
     """Estimated number of distinct converted bike ids used each stored day."""
-    return trips.groupBy(PARTITION_DATE).agg(
-        F.approx_count_distinct("bike_id", rsd).cast("bigint").alias("distinct_bikes")
+    return daily_bike_sketches(trips, lg_k).select(
+        PARTITION_DATE, F.hll_sketch_estimate("bikes_sketch").cast("bigint").alias("distinct_bikes")
     )
 
 
