@@ -73,15 +73,42 @@ def mkdirs(spark: SparkSession, path: str) -> None:
 
 
 def partition_file_counts(spark: SparkSession, root: str, first=None, last=None) -> list:
-    """(day, hour, number of visible data files) of every partition, within the days given."""
-    result = []
-    for status in _glob_dirs(spark, f"{root}/{PARTITION_DATE}=*/{PARTITION_HOUR}=*"):
-        jpath = status.getPath()
-        day = dt.date.fromisoformat(jpath.getParent().getName().split("=", 1)[1])
-        if (first is not None and day < first) or (last is not None and day > last):
+    """(day, hour, number of visible data files) of every partition, within the days given.
+
+    One recursive listing of the dataset (of the selected days, when a range is
+    given) rather than one listing per partition.
+    """
+    if first is None and last is None:
+        tops = [root]
+    else:
+        tops = [
+            f"{root}/{PARTITION_DATE}={d.isoformat()}"
+            for d in stored_days(spark, root)
+            if (first is None or d >= first) and (last is None or d <= last)
+        ]
+    jroot, root_fs = _path(spark, root)
+    qualified_root = root_fs.makeQualified(jroot).toString().rstrip("/")
+    counts = {}
+    for top in tops:
+        jpath, fs = _path(spark, top)
+        if not fs.exists(jpath):
             continue
-        hour = int(jpath.getName().split("=", 1)[1])
-        _, fs = _path(spark, jpath.toString())
-        files = [f for f in fs.listStatus(jpath) if f.isFile() and _is_visible(f.getPath().getName())]
-        result.append((day, hour, len(files)))
-    return sorted(result)
+        files = fs.listFiles(jpath, True)
+        while files.hasNext():
+            path = files.next().getPath()
+            hour_dir, day_dir = path.getParent(), path.getParent().getParent()
+            if not (
+                _is_visible(path.getName())
+                and hour_dir.getName().startswith(f"{PARTITION_HOUR}=")
+                and day_dir.getName().startswith(f"{PARTITION_DATE}=")
+                and all(_is_visible(p) for p in _relative_parts(qualified_root, day_dir.toString()))
+            ):
+                continue
+            key = (dt.date.fromisoformat(day_dir.getName().split("=", 1)[1]), int(hour_dir.getName().split("=", 1)[1]))
+            counts[key] = counts.get(key, 0) + 1
+    return sorted((d, h, n) for (d, h), n in counts.items())
+
+
+def _relative_parts(qualified_root: str, qualified_path: str) -> list:
+    """Directory names between a root and a path under it; hidden ones mark staging folders."""
+    return [p for p in qualified_path[len(qualified_root):].split("/") if p]

@@ -160,3 +160,15 @@ def test_partition_scan_prunes_dates(spark, workdir):
     plan = df._jdf.queryExecution().executedPlan().toString()
     assert "PartitionFilters" in plan and "partition_date" in plan
     assert read_partitioned(spark, os.path.join(workdir, "none")).count() == 0
+
+
+def test_file_counts_skip_hidden_staging_folders(spark, workdir):
+    root = os.path.join(workdir, "ds")
+    stored = to_stored(edge_source(spark))
+    write_partitioned(stored, root)
+    write_partitioned(stored, os.path.join(root, ".spark-staging-stopped"))
+    counts = fs.partition_file_counts(spark, root)
+    assert len(counts) == 6 and all(n == 1 for _, _, n in counts)
+    assert fs.partition_file_counts(spark, root, D(2024, 1, 1), D(2024, 1, 1)) == [
+        (D(2024, 1, 1), 0, 1), (D(2024, 1, 1), 7, 1), (D(2024, 1, 1), 8, 1)
+    ]
