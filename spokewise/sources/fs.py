@@ -22,16 +22,13 @@ def exists(spark: SparkSession, path: str) -> bool:
     return bool(fs.exists(jpath))
 
 
-def _is_visible(name: str) -> bool:
-    return not (name.startswith("_") or name.startswith("."))
-
-
-def _glob_dirs(spark: SparkSession, pattern: str):
+def _glob_names(spark: SparkSession, pattern: str) -> list:
+    """Last path component of every directory matching a glob."""
     jpath, fs = _path(spark, pattern)
     statuses = fs.globStatus(jpath)
     if statuses is None:
         return []
-    return [s for s in statuses if s.isDirectory()]
+    return [st.getPath().getName() for st in statuses if st.isDirectory()]
 
 
 def stored_days(spark: SparkSession, root: str) -> list:
@@ -41,28 +38,34 @@ def stored_days(spark: SparkSession, root: str) -> list:
 
 def stored_days_by(spark: SparkSession, root: str, column: str) -> list:
     """Days that have a ``column=YYYY-MM-DD`` directory under ``root``, sorted."""
-    days = set()
-    for status in _glob_dirs(spark, f"{root}/{column}=*"):
-        value = status.getPath().getName().split("=", 1)[1]
-        days.add(dt.date.fromisoformat(value))
-    return sorted(days)
+    names = _glob_names(spark, f"{root}/{column}=*")
+    return sorted({dt.date.fromisoformat(n.split("=", 1)[1]) for n in names})
 
 
 def stored_hours(spark: SparkSession, root: str, days, chunk: int = 200) -> list:
-    """(day, hour) partition directories of the given days, sorted.
+    """(day, hour) partitions of the given days that hold rows, sorted.
 
-    Days are globbed together, ``chunk`` at a time, so a long range costs a few
-    listings rather than one per day.
+    Only the directories of those days are listed, through a glob, and Spark reads
+    nothing but their footers; the distinct pairs, at most 24 per day, come back in
+    one collect.
     """
+    from pyspark.errors import AnalysisException
+
+    from spokewise.schema import STORED_TRIP_SCHEMA
+
     days = sorted(set(days))
-    found = []
+    found = set()
     for i in range(0, len(days), chunk):
         names = ",".join(d.isoformat() for d in days[i : i + chunk])
         pattern = f"{root}/{PARTITION_DATE}={{{names}}}/{PARTITION_HOUR}=*"
-        for status in _glob_dirs(spark, pattern):
-            jpath = status.getPath()
-            day = dt.date.fromisoformat(jpath.getParent().getName().split("=", 1)[1])
-            found.append((day, int(jpath.getName().split("=", 1)[1])))
+        try:
+            df = spark.read.schema(STORED_TRIP_SCHEMA).option("basePath", root).parquet(pattern)
+            pairs = df.select(PARTITION_DATE, PARTITION_HOUR).distinct().collect()
+        except AnalysisException as error:
+            if "PATH_NOT_FOUND" in str(error) or "does not exist" in str(error):
+                continue
+            raise
+        found.update((r[0], r[1]) for r in pairs)
     return sorted(found)
 
 
@@ -75,40 +78,19 @@ def mkdirs(spark: SparkSession, path: str) -> None:
 def partition_file_counts(spark: SparkSession, root: str, first=None, last=None) -> list:
     """(day, hour, number of visible data files) of every partition, within the days given.
 
-    One recursive listing of the dataset (of the selected days, when a range is
-    given) rather than one listing per partition.
+    The listing is Spark's own file index, which skips hidden and staging folders and
+    lists many directories in parallel on the cluster; paths come back in one call.
     """
-    if first is None and last is None:
-        tops = [root]
-    else:
-        tops = [
-            f"{root}/{PARTITION_DATE}={d.isoformat()}"
-            for d in stored_days(spark, root)
-            if (first is None or d >= first) and (last is None or d <= last)
-        ]
-    jroot, root_fs = _path(spark, root)
-    qualified_root = root_fs.makeQualified(jroot).toString().rstrip("/")
+    from spokewise.sources.dataset import read_partitioned
+
     counts = {}
-    for top in tops:
-        jpath, fs = _path(spark, top)
-        if not fs.exists(jpath):
+    for path in read_partitioned(spark, root).inputFiles():
+        day_dir, hour_dir = path.rsplit("/", 3)[-3:-1]
+        if not (day_dir.startswith(f"{PARTITION_DATE}=") and hour_dir.startswith(f"{PARTITION_HOUR}=")):
             continue
-        files = fs.listFiles(jpath, True)
-        while files.hasNext():
-            path = files.next().getPath()
-            hour_dir, day_dir = path.getParent(), path.getParent().getParent()
-            if not (
-                _is_visible(path.getName())
-                and hour_dir.getName().startswith(f"{PARTITION_HOUR}=")
-                and day_dir.getName().startswith(f"{PARTITION_DATE}=")
-                and all(_is_visible(p) for p in _relative_parts(qualified_root, day_dir.toString()))
-            ):
-                continue
-            key = (dt.date.fromisoformat(day_dir.getName().split("=", 1)[1]), int(hour_dir.getName().split("=", 1)[1]))
-            counts[key] = counts.get(key, 0) + 1
+        day = dt.date.fromisoformat(day_dir.split("=", 1)[1])
+        if (first is not None and day < first) or (last is not None and day > last):
+            continue
+        key = (day, int(hour_dir.split("=", 1)[1]))
+        counts[key] = counts.get(key, 0) + 1
     return sorted((d, h, n) for (d, h), n in counts.items())
-
-
-def _relative_parts(qualified_root: str, qualified_path: str) -> list:
-    """Directory names between a root and a path under it; hidden ones mark staging folders."""
-    return [p for p in qualified_path[len(qualified_root):].split("/") if p]

@@ -98,6 +98,8 @@ def replace_days(rows: DataFrame, root: str, days=None) -> ReplaceResult:
         keep = F.lit(True)
     # Observed after the exchange: adaptive execution drops metrics collected below
     # a shuffle that turns out empty.
+    # Only days that already had a directory can hold hours the new rows leave stale.
+    days_before = set(fs.stored_days(spark, root)) if fs.exists(spark, root) else set()
     observation = Observation(f"replace-{uuid.uuid4().hex}")
     observed = _distribute(rows.where(keep)).observe(
         observation,
@@ -114,7 +116,8 @@ def replace_days(rows: DataFrame, root: str, days=None) -> ReplaceResult:
     written = sorted((p[0], p[1]) for p in metrics["parts"])
     target_days = day_list if day_list is not None else sorted({d for d, _ in written})
     written_set = set(written)
-    stale = [p for p in fs.stored_hours(spark, root, target_days) if p not in written_set]
+    to_check = [d for d in target_days if d in days_before]
+    stale = [p for p in fs.stored_hours(spark, root, to_check) if p not in written_set] if to_check else []
     if stale:
         with ThreadPoolExecutor(max_workers=min(8, len(stale))) as pool:
             list(pool.map(lambda p: clear_hour(spark, root, p[0], p[1]), stale))
