@@ -56,6 +56,7 @@ class Words:
         data = np.frombuffer(raw, dtype=np.uint8) if raw else np.zeros(0, np.uint8)
         self.data = data[offsets[0] : offsets[-1]]
         offsets = offsets - offsets[0]
+        self.offsets = offsets
         solid = ~_SPACE[self.data]
         begins = solid.copy()
         begins[1:] &= ~solid[:-1]
@@ -68,22 +69,44 @@ class Words:
         self.first = np.searchsorted(self.starts, offsets)
         self.hashes = mix(_range_hashes(self.data.astype(np.uint64) + np.uint64(1), self.starts, self.ends, _BYTE_BASE))
 
-    def window_hashes(self, size: int) -> tuple[np.ndarray, np.ndarray]:
-        """Hashes of every window of ``size`` consecutive words of one document.
-
-        Returns the index of each window's first word, and its hash.
-        """
-        n = len(self.hashes)
-        if n < size:
-            return np.zeros(0, np.int64), np.zeros(0, np.uint64)
-        at = np.arange(n - size + 1)
-        doc_end = np.repeat(self.first[1:], np.diff(self.first))
-        at = at[at + size <= doc_end[: len(at)]]
-        return at, mix(_range_hashes(self.hashes, at, at + size, _WORD_BASE))
-
-
-def in_pieces(column: pa.Array, max_bytes: int = 16 << 20):
-    """Slices (start, array) of a text column holding about ``max_bytes`` each, at least one text."""
+    def document_of(self, at: np.ndarray) -> np.ndarray:
+        """The document that each of these words belongs to."""
+        return np.searchsorted(self.first, at, side="right") - 1
+
+    def window_starts(self, size: int) -> np.ndarray:
+        """The first word of every window of ``size`` consecutive words of one document."""
+        at = np.arange(max(0, len(self.hashes) - size + 1))
+        document_end = np.repeat(self.first[1:], np.diff(self.first))[: len(at)]
+        return at[at + size <= document_end]
+
+    def window_hashes(self, starts: np.ndarray, size: int) -> np.ndarray:
+        """Hashes of the ``size`` words from each start on."""
+        return self.span_hashes(starts, starts + size)
+
+    def span_hashes(self, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
+        """Hashes of the words from each start up to its end."""
+        return mix(_range_hashes(self.hashes, starts, ends, _WORD_BASE))
+
+    def joined(self, kept: np.ndarray) -> list[bytes]:
+        """Each document's kept words, joined by one space."""
+        # Take a kept word together with the white space after it, then drop the last space.
+        change = np.zeros(len(self.data) + 2, dtype=np.int8)
+        closing = np.zeros(len(self.data) + 1, dtype=bool)
+        closing[self.offsets] = True
+        ends = self.ends[kept]
+        change[self.starts[kept]] += 1
+        change[ends + ~closing[ends]] -= 1
+        taken = np.cumsum(change[:-2], dtype=np.int8).astype(bool)
+        data = np.where(_SPACE[self.data], np.uint8(0x20), self.data)[taken].tobytes()
+        places = np.concatenate([[0], np.cumsum(taken)])[self.offsets]
+        return [data[a:b].rstrip(b" ") for a, b in zip(places, places[1:])]
+
+
+def in_pieces(column: pa.Array, max_bytes: int = 512 << 10):
+    """Slices (start, array) of a text column holding about ``max_bytes`` each, at least one text.
+
+    Small pieces stay in the processor's cache, which makes the passes over them much faster.
+    """
     column = column.cast(pa.large_string())
     offsets = np.frombuffer(column.buffers()[1], dtype=np.int64)[column.offset : column.offset + len(column) + 1]
     start = 0
