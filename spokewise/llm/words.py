@@ -67,7 +67,11 @@ class Words:
         self.starts = np.flatnonzero(begins)
         self.ends = np.flatnonzero(stops) + 1
         self.first = np.searchsorted(self.starts, offsets)
-        self.hashes = mix(_range_hashes(self.data.astype(np.uint64) + np.uint64(1), self.starts, self.ends, _BYTE_BASE))
+        self.hashes = self.byte_hashes(self.starts, self.ends)
+
+    def byte_hashes(self, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
+        """Hashes of the bytes from each start up to its end."""
+        return mix(_range_hashes(self.data.astype(np.uint64) + np.uint64(1), starts, ends, _BYTE_BASE))
 
     def document_of(self, at: np.ndarray) -> np.ndarray:
         """The document that each of these words belongs to."""
