@@ -36,7 +36,7 @@ PIECE_SCHEMA = "doc_id bigint, start bigint, length bigint, doc_tokens bigint, s
 def _tokenize(folder: str | None):
     def run(batches):
         for batch in batches:
-            for start, texts in in_pieces(batch.column("text"), 4 << 20):
+            for start, texts in in_pieces(batch.column("text"), 1 << 20):
                 ids, begins = encoder(folder).encode(texts)
                 ids = np.insert(ids, begins[1:], END_ID).astype("<u2")
                 begins = (begins + np.arange(len(begins))).astype(np.int32)

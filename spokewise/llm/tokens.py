@@ -42,7 +42,9 @@ class Encoder:
         odd = np.array([OTHER_SPACE.search(t) is not None for t in texts.fill_null("").to_pylist()], dtype=bool)
         if odd.any():
             ends = ends[~odd[words.document_of(np.arange(len(ends)))]]
-        cuts = np.union1d(ends, words.offsets)
+        cut = np.zeros(len(words.data) + 1, dtype=bool)
+        cut[ends] = cut[words.offsets] = True
+        cuts = np.flatnonzero(cut)
         starts, ends = cuts[:-1], cuts[1:]
         distinct, first, each = np.unique(words.byte_hashes(starts, ends), return_index=True, return_inverse=True)
         if len(self.known) > REMEMBERED:

@@ -5,6 +5,8 @@ and carriage return. In UTF-8 those are single bytes that occur inside no other
 character, so words are found on the raw bytes.
 """
 
+from functools import cached_property, lru_cache
+
 import numpy as np
 import pyarrow as pa
 
@@ -27,9 +29,14 @@ def mix(values: np.ndarray) -> np.ndarray:
 
 
 def _powers(base: int, n: int) -> np.ndarray:
+    """base to the power of 0 to n - 1; the powers for texts of common size are kept."""
+    return _first_powers(base, 1 << 20)[:n] if n <= 1 << 20 else _first_powers.__wrapped__(base, n)
+
+
+@lru_cache
+def _first_powers(base: int, n: int) -> np.ndarray:
     out = np.full(n, base, dtype=np.uint64)
-    if n:
-        out[0] = 1
+    out[0] = 1
     return np.multiply.accumulate(out)
 
 
@@ -67,7 +74,10 @@ class Words:
         self.starts = np.flatnonzero(begins)
         self.ends = np.flatnonzero(stops) + 1
         self.first = np.searchsorted(self.starts, offsets)
-        self.hashes = self.byte_hashes(self.starts, self.ends)
+
+    @cached_property
+    def hashes(self) -> np.ndarray:
+        return self.byte_hashes(self.starts, self.ends)
 
     def byte_hashes(self, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
         """Hashes of the bytes from each start up to its end."""
