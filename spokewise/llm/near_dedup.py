@@ -13,8 +13,11 @@ Groups are found without comparing everything with everything:
 * equal texts are one candidate, whatever their number;
 * within a sketch, the texts are joined by the links of highest estimated similarity, one
   fewer than there are texts, and only those are aligned;
-* where an alignment fails, a second round aligns every remaining pair of that sketch that
-  the estimate allows and that is not in one group yet.
+* where an alignment fails, a second round aligns each text of that sketch with the most
+  similar ones outside its group, and with the text that is most like all the others.
+
+So the number of alignments grows with the number of texts, not with its square. In a large
+crowd of texts that are all just below the threshold, a single pair just above it can be missed.
 
 A sketch shared by very many texts (a passage found everywhere) is split by a further sketch,
 and its texts are read in blocks that carry over one text for each group found.
@@ -43,6 +46,8 @@ SKETCHES = 16
 SAMPLED = 3
 # Of the 48 sampled shingles, texts at the threshold share about 40; fewer than this rules a pair out.
 LEAST_SHARED = 24
+# Texts outside its group that a text is aligned with in the second round, for each sketch.
+PARTNERS = 3
 # Texts of one sketch that are compared at once.
 BLOCK = 500
 
@@ -135,24 +140,34 @@ def _best_links(sampled: np.ndarray):
     return links, tree
 
 
-def _all_links(sampled: np.ndarray, group: np.ndarray):
-    """Every pair that the estimate allows and that is not in one group."""
-    for at in range(len(sampled) - 1):
-        near = _shared(sampled[at], sampled[at + 1 :]) >= LEAST_SHARED
-        for other in np.flatnonzero(near & (group[at + 1 :] != group[at])) + at + 1:
-            yield at, other
+def _next_links(sampled: np.ndarray, group: np.ndarray):
+    """Links from each text to the most similar ones outside its group, and the text that is most like all.
+
+    Copies that were edited one by one are often nearer to their origin than to each other,
+    and the origin is the text most like all the others.
+    """
+    shared = np.stack([_shared(one, sampled) for one in sampled])
+    centre = int(shared.sum(axis=1).argmax())
+    shared[(group[:, None] == group) | (shared < LEAST_SHARED)] = -1
+    best = np.argsort(-shared, axis=1, kind="stable")[:, :PARTNERS]
+    links = {(min(a, b), max(a, b)) for a, row in enumerate(best.tolist()) for b in row if shared[a, b] >= 0}
+    links |= {(min(a, centre), max(a, centre)) for a in np.flatnonzero(shared[centre] >= 0).tolist()}
+    return sorted(links), centre
 
 
-def _links(every: bool):
+def _links(again: bool):
     """Candidate pairs from rows (bucket, part, key, sampled, root) that come sorted by the first two."""
 
     def pairs(rows: list[tuple]) -> tuple[list[tuple[bytes, bytes]], list[tuple]]:
         sampled = np.frombuffer(b"".join(r[1] for r in rows), np.uint32).reshape(len(rows), -1)
-        if every:
+        if again:
             names = {root: i for i, root in enumerate({r[2] for r in rows})}
-            return [(rows[a][0], rows[b][0]) for a, b in _all_links(sampled, np.array([names[r[2]] for r in rows]))], rows
-        links, tree = _best_links(sampled)
-        return [(rows[a][0], rows[b][0]) for a, b in links], [rows[i] for i in np.unique(tree)]
+            links, centre = _next_links(sampled, np.array([names[r[2]] for r in rows]))
+            heads = [centre]
+        else:
+            links, tree = _best_links(sampled)
+            heads = np.unique(tree)
+        return [(rows[a][0], rows[b][0]) for a, b in links], [rows[i] for i in heads]
 
     def run(batches):
         place, held = None, []
@@ -160,12 +175,13 @@ def _links(every: bool):
             out = []
             columns = [batch.column(c).to_pylist() for c in ("bucket", "part", "key", "sampled", "root")]
             for bucket, part, *row in zip(*columns):
-                if (bucket, part) != place or len(held) >= BLOCK and not every:
+                if (bucket, part) != place or len(held) >= BLOCK:
+                    heads = []
                     if len(held) > 1:
                         found, heads = pairs(held)
                         out += found
-                    # Very common sketches: one text per tree goes on to meet the next block.
-                    held = heads if (bucket, part) == place and len(heads) < BLOCK // 2 else []
+                    # Very common sketches: what stands for the texts so far goes on to meet the next block.
+                    held = heads[: BLOCK // 2] if (bucket, part) == place else []
                     place = (bucket, part)
                 held.append(row)
             yield _pairs_batch(out)
