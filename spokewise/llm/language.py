@@ -28,7 +28,7 @@ from spokewise.llm.running import spread_order
 UNKNOWN = "und"
 # Bounds of the labelled sample that a language's automaton is built from.
 SAMPLE_DOCUMENTS = 200
-SAMPLE_CHARACTERS_EACH = 300
+SAMPLE_CHARACTERS_EACH = 150
 SEGMENT = 512
 PIECE_CHARACTERS = 2_000_000
 # Codes of characters: padding, anything that is no letter, letters of the sample, other letters.
@@ -86,7 +86,7 @@ class Parser:
         ends[0] = len(codes)
 
         # An entry is twice the next state's row, plus one if a phrase ended before this character.
-        root = np.zeros(letters, dtype=np.int64)
+        root = np.zeros(letters, dtype=np.int32)
         for code, to in goes[0].items():
             root[code] = to * letters
         table = np.tile(root * 2 + 1, (len(goes), 1))
@@ -95,7 +95,7 @@ class Parser:
                 table[state, code] = to * letters * 2
         table[0] -= root > 0
         table[:, PAD] = np.arange(len(goes)) * letters * 2
-        self.table = table.ravel().astype(np.int32)
+        self.table = table.ravel()
         self.letters = letters
         self.phrase_bits = np.log2(max(len(codes), 2))
         self.rarity = self.phrase_bits - np.log2(np.maximum(ends, 1))
@@ -111,7 +111,7 @@ class Parser:
         return phrases * self.phrase_bits + self.rarity[state // self.letters]
 
 
-@lru_cache(maxsize=2)
+@lru_cache(maxsize=1)
 def _model(samples: tuple[tuple[str, str], ...]):
     alphabet = _alphabet(dict(samples))
     letters = int(alphabet.max()) + 1
