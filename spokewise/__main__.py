@@ -13,6 +13,7 @@ format defaults to Parquet; ``--format`` and repeated ``--option key=value`` cha
 """
 
 import argparse
+import csv
 import sys
 
 from pyspark.sql import SparkSession
@@ -43,7 +44,7 @@ def _parser() -> argparse.ArgumentParser:
     sub = parser.add_subparsers(dest="command", required=True)
 
     def with_source(p):
-        p.add_argument("--source", required=True)
+        p.add_argument("--source", help="path; leave out for a connector that its options name in full")
         p.add_argument("--format", default="parquet")
         p.add_argument("--option", action="append", default=[], help="key=value reader option")
         p.add_argument("--dataset", required=True)
@@ -66,7 +67,7 @@ def _parser() -> argparse.ArgumentParser:
     report = sub.add_parser("report", help="run a report over the dataset")
     report.add_argument("--dataset", required=True)
     report.add_argument("--name", required=True, choices=sorted(REPORTS))
-    report.add_argument("--out", help="write the report as Parquet here instead of showing it")
+    report.add_argument("--out", help="write the report as Parquet here instead of printing it as CSV")
     return parser
 
 
@@ -94,7 +95,9 @@ def main(argv=None) -> int:
         if args.out:
             df.write.mode("overwrite").parquet(args.out)
         else:
-            df.show(50, truncate=False)
+            rows = csv.writer(sys.stdout)
+            rows.writerow(df.columns)
+            rows.writerows(df.toLocalIterator())
         return 0
     print(f"wrote {len(result.written)} partitions, cleared {len(result.cleared)}, {result.written_rows} rows")
     return 0

@@ -15,7 +15,7 @@ MICROS_PER_HOUR = 3_600_000_000
 MICROS_PER_DAY = 86_400_000_000
 
 # A run date: year-month-day with '-', month and day of one or two digits, no white space.
-RUN_DATE_PATTERN = r"^([0-9]{4})-([0-9]{1,2})-([0-9]{1,2})$"
+RUN_DATE_PATTERN = r"^([0-9]{4})-([0-9]{1,2})-([0-9]{1,2})$(?!\n)"
 _RUN_DATE_RE = re.compile(RUN_DATE_PATTERN)
 
 
@@ -25,7 +25,7 @@ def parse_run_date(text) -> dt.date:
         return text.date()
     if isinstance(text, dt.date):
         return text
-    match = _RUN_DATE_RE.match(text) if isinstance(text, str) else None
+    match = _RUN_DATE_RE.fullmatch(text) if isinstance(text, str) else None
     if match is None:
         raise ValueError(f"run date must be written YYYY-MM-DD, got {text!r}")
     year, month, day = (int(g) for g in match.groups())

@@ -7,6 +7,8 @@ algorithms below run as DataFrame joins and aggregations, cutting lineage with a
 reliable checkpoint in the shared folder each round so plans stay short.
 """
 
+import itertools
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -32,12 +34,12 @@ def _cut(df: DataFrame) -> DataFrame:
     return df.checkpoint()
 
 
-def station_rank(edges: DataFrame, damping: float = 0.85, tolerance: float = 1e-10, max_rounds: int = 1000) -> DataFrame:
+def station_rank(edges: DataFrame, damping: float = 0.85, tolerance: float = 1e-10) -> DataFrame:
     """Damped random-walk score of each station (PageRank); scores sum to 1.
 
     r(v) = (1 - d)/N + d * (sum over u -> v of r(u) w(u,v)/W(u) + D/N), where D is the
     score held by stations without out-edges, spread evenly. Power iteration stops
-    when the scores move by less than ``tolerance`` in total; each round is one join
+    when the scores move by less than ``tolerance`` in total, which damping guarantees; each round is one join
     and aggregation plus one small aggregate giving the change and the next D.
     """
     edges = _cut(edges)
@@ -55,7 +57,7 @@ def station_rank(edges: DataFrame, damping: float = 0.85, tolerance: float = 1e-
     )
     ranks = nodes.withColumn("score", F.lit(1.0 / n))
     sunk_mass = nodes.where("_sink").count() / n
-    for _ in range(max_rounds):
+    while True:
         spread = transitions.join(ranks.select(F.col("id").alias("src"), "score"), "src").groupBy(
             F.col("dst").alias("id")
         ).agg(F.sum(F.col("_p") * F.col("score")).alias("_in"))
@@ -79,7 +81,7 @@ def station_rank(edges: DataFrame, damping: float = 0.85, tolerance: float = 1e-
     return ranks.select(F.col("id").alias("station_id"), "score")
 
 
-def station_components(edges: DataFrame, max_rounds: int = 10_000) -> DataFrame:
+def station_components(edges: DataFrame) -> DataFrame:
     """Each station's component, ignoring direction: labelled by its smallest station id.
 
     Labels spread by repeated min-propagation along edges in both directions until no
@@ -92,7 +94,7 @@ def station_components(edges: DataFrame, max_rounds: int = 10_000) -> DataFrame:
         .distinct()
     )
     labels = _cut(station_nodes(edges).withColumn("label", F.col("id")))
-    for _ in range(max_rounds):
+    while True:
         offered = links.join(labels.withColumnRenamed("id", "src"), "src").groupBy(F.col("dst").alias("id")).agg(
             F.min("label").alias("_offer")
         )
@@ -117,13 +119,13 @@ def busiest_start(edges: DataFrame):
     return top[0]["src"] if top else None
 
 
-def hops_from(edges: DataFrame, origin, max_rounds: int = 10_000) -> DataFrame:
+def hops_from(edges: DataFrame, origin) -> DataFrame:
     """Fewest directed edges from ``origin`` to each reachable station (breadth-first)."""
     spark = edges.sparkSession
     links = _cut(edges.select("src", "dst").where(F.col("src") != F.col("dst")).distinct())
     reached = spark.createDataFrame([(origin, 0)], "station_id bigint, hops int")
     frontier = reached
-    for depth in range(1, max_rounds + 1):
+    for depth in itertools.count(1):
         step = (
             links.join(frontier.select(F.col("station_id").alias("src")), "src")
             .select(F.col("dst").alias("station_id"))

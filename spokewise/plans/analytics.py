@@ -95,23 +95,22 @@ SELECT bike_id, COUNT(*) AS trips,
                         AND prev_end <> start_station_id) AS relocations
 FROM ordered GROUP BY bike_id"""
 
-HOURLY_DEMAND_FORECAST_SQL = _WITH + """, last AS (SELECT MAX(partition_date) AS d FROM stored),
-history AS (
-  SELECT stored.* FROM stored, last
-  WHERE partition_date BETWEEN last.d - 27 AND last.d AND start_station_id IS NOT NULL),
+HOURLY_DEMAND_FORECAST_SQL = _WITH + """, history AS (
+  SELECT start_station_id AS station_id, partition_date AS day, partition_hour AS hour_of_the_day
+  FROM stored WHERE partition_date < DATE '2024-06-01' AND start_station_id IS NOT NULL),
 sums AS (
-  SELECT start_station_id AS station_id, dayofweek(partition_date) AS dow,
-         partition_hour AS hour_of_the_day, COUNT(*) AS starts
+  SELECT station_id, dayofweek(day) AS dow, hour_of_the_day,
+         SUM(0.5 ** (date_diff('day', day, DATE '2024-06-01') / 28)) AS starts
   FROM history GROUP BY ALL),
 calendar AS (
-  SELECT dayofweek(CAST(g AS DATE)) AS dow, COUNT(*) AS days
-  FROM last, generate_series(last.d - 27, last.d, INTERVAL 1 DAY) AS t(g) GROUP BY 1),
+  SELECT dayofweek(g) AS dow, SUM(0.5 ** (date_diff('day', CAST(g AS DATE), DATE '2024-06-01') / 28)) AS days
+  FROM generate_series((SELECT MIN(day) FROM history), DATE '2024-05-31', INTERVAL 1 DAY) AS t(g) GROUP BY 1),
 cells AS (
   SELECT s.station_id, CAST(g AS DATE) AS forecast_date, CAST(h AS INTEGER) AS hour_of_the_day
-  FROM (SELECT DISTINCT start_station_id AS station_id FROM history) s, last,
-       generate_series(last.d + 1, last.d + 7, INTERVAL 1 DAY) AS t(g), range(24) AS r(h))
+  FROM (SELECT DISTINCT station_id FROM history) s,
+       generate_series(DATE '2024-06-01', DATE '2024-06-07', INTERVAL 1 DAY) AS t(g), range(24) AS r(h))
 SELECT cells.station_id, cells.forecast_date, cells.hour_of_the_day,
-       COALESCE(sums.starts, 0)::DOUBLE / calendar.days AS expected_trips
+       COALESCE(sums.starts / calendar.days, 0) AS expected_trips
 FROM cells JOIN calendar ON calendar.dow = dayofweek(cells.forecast_date)
 LEFT JOIN sums ON sums.station_id = cells.station_id AND sums.dow = dayofweek(cells.forecast_date)
               AND sums.hour_of_the_day = cells.hour_of_the_day"""

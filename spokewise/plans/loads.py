@@ -12,7 +12,7 @@ from concurrent.futures import ThreadPoolExecutor
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from spokewise.functions.dates import parse_run_date
+from spokewise.functions.dates import parse_run_date, utc_date
 from spokewise.operators.transforms import select_days, target_day, to_stored
 from spokewise.plans.sql_common import STORED_TRIPS_SQL
 from spokewise.schema import PARTITION_DATE
@@ -76,10 +76,10 @@ def catch_up(source: DataFrame, root: str, first_run=SCHEDULE_START, last_run=No
     """
     spark = source.sparkSession
     if last_run is None:
-        latest = source.agg(F.max("start_time").alias("t")).first()["t"]
+        latest = source.agg(F.max(utc_date("start_time")).alias("day")).first()["day"]
         if latest is None:
             return ReplaceResult()
-        last_run = (latest.date() if isinstance(latest, dt.datetime) else latest) - dt.timedelta(days=offset)
+        last_run = latest - dt.timedelta(days=offset)
     return load_days(source, root, missing_days(spark, root, first_run, last_run, offset))
 
 
@@ -90,8 +90,8 @@ def full_history_load(source: DataFrame, root: str) -> ReplaceResult:
 
 def load_and_register(source: DataFrame, root: str, table: str, run_date=DEFAULT_RUN_DATE, offset: int = DAY_OFFSET) -> DataFrame:
     """Load the day ``run_date + offset``, then, only if that succeeded, register the table."""
-    daily_load(source, root, run_date, offset)
-    return register_table(source.sparkSession, table, root)
+    result = daily_load(source, root, run_date, offset)
+    return register_table(source.sparkSession, table, root, without=result.cleared)
 
 
 def concurrent_daily_loads(source: DataFrame, root: str, run_dates, offset: int = DAY_OFFSET, max_parallel: int = 5) -> list:

@@ -27,7 +27,6 @@ from spokewise.workspace import ensure_checkpoint_dir, new_run_folder
 log = logging.getLogger(__name__)
 
 SUMMARY_COLUMNS = ("date", "trip_count", "trip_trip_duration_minutes")
-MAX_BROADCAST_DAYS = 200_000
 
 
 def _split_by_key(stored: DataFrame, ids: DataFrame, how: str) -> DataFrame:
@@ -131,9 +130,6 @@ def replay_rows(source: DataFrame, revisions: DataFrame, runs: DataFrame) -> tup
     per_day = latest_run_per_day(runs)
     days = sorted(r[0] for r in per_day.select("day").collect())
     as_of = per_day.select(F.col("day").alias(PARTITION_DATE), "as_of")
-    # One row per requested calendar day: broadcast while that count is modest.
-    if len(days) <= MAX_BROADCAST_DAYS:
-        as_of = F.broadcast(as_of)
     trips = V.keyed(source).where(F.col("start_time").isNotNull()).withColumn(
         PARTITION_DATE, utc_date("start_time")
     ).join(as_of, PARTITION_DATE)

@@ -32,8 +32,9 @@ def _glob_names(spark: SparkSession, pattern: str) -> list:
 
 
 def stored_days(spark: SparkSession, root: str) -> list:
-    """Days that have a partition directory under ``root``, sorted."""
-    return stored_days_by(spark, root, PARTITION_DATE)
+    """Days that have an hour partition under ``root``, sorted; a cleared day has none."""
+    days = stored_days_by(spark, root, PARTITION_DATE)
+    return [d for d in days if _glob_names(spark, f"{root}/{PARTITION_DATE}={d.isoformat()}/{PARTITION_HOUR}=*")]
 
 
 def stored_days_by(spark: SparkSession, root: str, column: str) -> list:

@@ -6,9 +6,10 @@ unpadded and timestamps stored as microseconds.
 Replacing days relies on Spark's dynamic partition overwrite: each job stages its
 files in a private folder and, only when every task has succeeded, swaps the staged
 hour partitions into place. A failed or killed write therefore leaves the previous
-rows, and loads of different days can run at the same time. Hours of a replaced day
-that the new rows no longer fill are then overwritten, again by Spark, with an empty
-file, so the day holds exactly the new rows. The library itself never deletes a path.
+rows unless it stops within the final swap, and loads of different days can run at the
+same time; running a stopped load again completes it. A replaced day that has no rows any
+more is then overwritten as a whole, which removes its hours. A single hour that the new
+rows no longer fill is overwritten with an empty file.
 """
 
 import datetime as dt
@@ -18,6 +19,7 @@ from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from spokewise.schema import (
     PARTITION_COLUMNS,
@@ -70,6 +72,25 @@ def _day_predicate(days):
     return F.col(PARTITION_DATE).isin(days)
 
 
+def clear_day(spark: SparkSession, root: str, day: dt.date) -> None:
+    """Overwrite a day with no rows, which removes all its hour partitions."""
+    _prepare_session(spark)
+    schema = T.StructType([*STORED_DATA_SCHEMA.fields, T.StructField(PARTITION_HOUR, T.IntegerType())])
+    (
+        spark.createDataFrame([], schema)
+        .write.mode("overwrite")
+        .option("partitionOverwriteMode", "static")
+        .partitionBy(PARTITION_HOUR)
+        .parquet(f"{root}/{PARTITION_DATE}={day.isoformat()}")
+    )
+
+
+def refuse_stream_output(spark: SparkSession, root: str) -> None:
+    """Raise if a stream keeps ``root``: readers would not see files that its log lacks."""
+    if fs.exists(spark, f"{root}/_spark_metadata"):
+        raise ValueError(f"{root} is written by a stream; load into another folder, or read the stream's rows from there")
+
+
 def clear_hour(spark: SparkSession, root: str, day: dt.date, hour: int) -> None:
     """Overwrite one hour partition with an empty file, leaving it with no rows."""
     _prepare_session(spark)
@@ -87,6 +108,7 @@ def replace_days(rows: DataFrame, root: str, days=None) -> ReplaceResult:
     even when the source changes between reads.
     """
     spark = rows.sparkSession
+    refuse_stream_output(spark, root)
     _prepare_session(spark)
     day_list = None if days is None else sorted(set(days))
     rows = rows.select(*STORED_COLUMNS)
@@ -118,9 +140,12 @@ def replace_days(rows: DataFrame, root: str, days=None) -> ReplaceResult:
     written_set = set(written)
     to_check = [d for d in target_days if d in days_before]
     stale = [p for p in fs.stored_hours(spark, root, to_check) if p not in written_set] if to_check else []
-    if stale:
-        with ThreadPoolExecutor(max_workers=min(8, len(stale))) as pool:
-            list(pool.map(lambda p: clear_hour(spark, root, p[0], p[1]), stale))
+    written_days = {d for d, _ in written}
+    emptied = [d for d in to_check if d not in written_days]
+    hours = [p for p in stale if p[0] in written_days]
+    with ThreadPoolExecutor(max_workers=8) as pool:
+        list(pool.map(lambda d: clear_day(spark, root, d), emptied))
+        list(pool.map(lambda p: clear_hour(spark, root, p[0], p[1]), hours))
     return ReplaceResult(
         written=written,
         cleared=stale,
@@ -147,6 +172,7 @@ def compact_partitions(
 
     if max_files < 1:
         raise ValueError("max_files must be at least 1")
+    refuse_stream_output(spark, root)
     _prepare_session(spark)
     crowded = [(d, h) for d, h, n in fs.partition_file_counts(spark, root, first, last) if n > max_files]
     if not crowded:

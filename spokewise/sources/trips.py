@@ -35,23 +35,35 @@ def check_schema(actual: T.StructType, declared: T.StructType) -> None:
 
 def read_declared(
     spark: SparkSession,
-    path: str,
+    path: str | None,
     declared: T.StructType,
     fmt: str = "parquet",
     options=None,
 ) -> DataFrame:
-    """Read ``path`` in format ``fmt``, check it against ``declared``, keep those columns."""
+    """Read a source in format ``fmt``, check it against ``declared``, keep those columns.
+
+    Without a path, the options name the source, as for a database or warehouse table.
+    """
     reader = spark.read.format(fmt).options(**(options or {}))
-    if fmt == "parquet":
+    if fmt == "csv":
+        named = {k.lower(): str(v).lower() for k, v in (options or {}).items()}.get("header") == "true"
+        header = reader.load(path).columns if named else declared.fieldNames()
+        missing = [c for c in declared.fieldNames() if c not in header]
+        if missing:
+            raise SchemaMismatch("; ".join(f"missing column {c}" for c in missing))
+        # Values are read by position, so the schema follows the file's own order.
+        fields = [declared[c] if c in declared.fieldNames() else T.StructField(c, T.StringType()) for c in header]
+        df = spark.read.format(fmt).options(**(options or {})).schema(T.StructType(fields)).load(path)
+    elif fmt == "json":
+        # JSON has names but no column types: a missing column cannot be told from nulls.
+        df = reader.schema(declared).load(path)
+    else:
         df = reader.load(path)
         check_schema(df.schema, declared)
-    else:
-        # Formats without a stored schema are read by the declared one directly.
-        df = reader.schema(declared).load(path)
     return df.select(*[f.name for f in declared.fields])
 
 
-def read_source(spark: SparkSession, path: str, fmt: str = "parquet", options=None) -> DataFrame:
+def read_source(spark: SparkSession, path: str | None = None, fmt: str = "parquet", options=None) -> DataFrame:
     """The raw trip source: ten columns, values unchanged, repeats kept."""
     return read_declared(spark, path, RAW_TRIP_SCHEMA, fmt, options)
 

@@ -4,7 +4,8 @@ The trip source is read as a file stream in file order (arrival order). Ingest
 appends each row to its own (date, hour) partition through the Parquet file sink,
 whose commit log under the output folder makes the output exactly-once across
 restarts: readers only see files of committed micro-batches. No watermark is set, so
-a row arriving weeks after its day still lands in that day. Rows without a start
+a row arriving weeks after its day still lands in that day. The folder belongs to the
+stream: batch loads into it are refused, and so is streaming into a folder of loads. Rows without a start
 time go to a separate quarantine sink.
 """
 
@@ -58,6 +59,9 @@ def start_partitioned_ingest(
     restart with the same folders resumes without loss or duplicates.
     """
     spark = stream.sparkSession
+    # Readers of a stream's output trust its log alone, which would hide rows loaded otherwise.
+    if not fs.exists(spark, f"{root}/_spark_metadata") and fs.exists(spark, root) and fs.stored_days(spark, root):
+        raise ValueError(f"{root} already holds loaded partitions; stream into a folder of its own")
     spark.conf.set("spark.sql.parquet.outputTimestampType", "TIMESTAMP_MICROS")
     stored = _trigger(
         to_stored(stream)

@@ -1,10 +1,13 @@
+import datetime as dt
 import math
 from collections import defaultdict, deque
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
-from conftest import assert_same, sql_rows
+from conftest import assert_same, sql_rows, tables_dir
+from spokewise.operators import forecast
 from spokewise.plans import analytics as A
 from spokewise.plans.sql_common import STORED_TRIPS_SQL
 
@@ -118,7 +121,28 @@ def test_components_and_hops_match_brute_force(spark, odd):
     assert got == dist
 
 
-def test_duration_model_beats_baseline(spark, sf001):
-    row = A.duration_model_job(spark, sf001).first()
+@pytest.mark.parametrize("tables", ["sf0.001", "sf0.01", "odd"])
+def test_duration_model_is_no_worse_than_the_median(spark, tables):
+    row = A.duration_model_job(spark, tables_dir(tables)).first()
     assert row.train_rows > 0 and row.test_rows > 0
     assert row.mae <= row.baseline_mae
+
+
+def test_one_future_row_leaves_the_forecast_alone(spark, sf0001):
+    trips = A.source_trips(spark, sf0001)
+    stray = trips.limit(1).withColumn("partition_date", F.lit(dt.date(2030, 1, 1)))
+    plain, with_stray = (forecast.hourly_demand_forecast(t) for t in (trips, trips.unionByName(stray)))
+    assert {tuple(r) for r in plain.collect()} == {tuple(r) for r in with_stray.collect()}
+
+
+def test_forecast_beats_the_overall_mean(spark, sf001):
+    """On the last week of the data, the weekly pattern forecasts better than one flat rate."""
+    start = dt.date(2024, 5, 20)
+    trips = A.source_trips(spark, sf001).cache()
+    expected = forecast.hourly_demand_forecast(trips, start).collect()
+    week = trips.where((F.col("partition_date") >= F.lit(start)) & (F.col("partition_date") < F.lit(start + dt.timedelta(7))))
+    seen = {tuple(r)[:3]: r[3] for r in week.groupBy("start_station_id", "partition_date", "partition_hour").count().collect()}
+    actual = [seen.get(tuple(r)[:3], 0) for r in expected]
+    flat = sum(r.expected_trips for r in expected) / len(expected)
+    miss = sum((a - r.expected_trips) ** 2 for a, r in zip(actual, expected))
+    assert miss < sum((a - flat) ** 2 for a in actual)
