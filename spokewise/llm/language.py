@@ -24,6 +24,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from spokewise.llm.running import spread_order
+from spokewise.llm.stored import limit_batches
 
 UNKNOWN = "und"
 # Bounds of the labelled sample that a language's automaton is built from.
@@ -182,6 +183,7 @@ def identify(docs: DataFrame, samples: tuple[tuple[str, str], ...]) -> DataFrame
         languages, scores = classify(texts.tolist(), samples)
         return pd.DataFrame({"lang": languages, "score": scores})
 
+    limit_batches(docs.sparkSession)
     return docs.withColumn("language", of(F.col("text")))
 
 

@@ -18,6 +18,8 @@ import zstandard
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from spokewise.llm.stored import limit_batches
+
 # Notices as their licences ask for them, or as they are commonly written.
 TEMPLATES = {
     "Apache": "Licensed under the Apache License, Version 2.0 (the License); you may not use this file except in compliance with the License.",
@@ -86,6 +88,7 @@ def judge(block: str, templates: tuple[tuple[str, str], ...]):
 def scan_licenses(docs: DataFrame, templates: dict[str, str] = TEMPLATES) -> DataFrame:
     """Licence notices in documents (doc_id, text): a row for each, with its place in code points."""
     known = tuple(templates.items())
+    limit_batches(docs.sparkSession)
 
     def scan(frames):
         for frame in frames:

@@ -36,7 +36,7 @@ from pyspark.sql import functions as F
 
 from spokewise.llm.components import connected
 from spokewise.llm.repeats import text_key
-from spokewise.llm.stored import stored
+from spokewise.llm.stored import limit_batches, stored
 from spokewise.llm.words import Words, in_pieces, mix
 
 SHINGLE_WORDS = 5
@@ -239,6 +239,7 @@ def _aligned(pairs: DataFrame, texts: DataFrame) -> DataFrame:
 
 def near_groups(docs: DataFrame) -> DataFrame:
     """Groups of near-duplicate texts: ``key`` (see ``text_key``) and ``root``, for grouped texts only."""
+    limit_batches(docs.sparkSession)
     keyed = docs.select(text_key(F.col("text")).alias("key"), F.coalesce("text", F.lit("")).alias("text"))
     sketched = keyed.mapInArrow(_sketch_rows, "key binary, buckets array<bigint>, sampled binary").dropDuplicates(["key"])
     sketched = stored(sketched, "sketches")

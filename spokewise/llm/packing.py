@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 
 from spokewise.llm.mixing import source_key
 from spokewise.llm.running import spread_order
-from spokewise.llm.stored import stored
+from spokewise.llm.stored import limit_batches, stored
 from spokewise.llm.tokens import encoder
 from spokewise.llm.words import in_pieces
 
@@ -107,6 +107,7 @@ def pack(docs: DataFrame, tokenizer_dir: str | None = None, seed: int = 11) -> D
     little-endian 32-bit numbers. A source's target proportion is its share of all tokens,
     so that all sources last to the end. ``tokenizer_dir`` must be readable on executors.
     """
+    limit_batches(docs.sparkSession)
     rows = docs.select("doc_id", source_key(F.col("source")).alias("source_key"), spread_order(seed, "doc_id", "text").alias("order"), "text")
     schema = "doc_id bigint, source_key string, order bigint, tokens bigint, ids binary"
     tokens = stored(rows.mapInArrow(_tokenize(tokenizer_dir), schema), "tokens")

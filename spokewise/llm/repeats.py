@@ -24,7 +24,7 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from spokewise.llm.stored import stored
+from spokewise.llm.stored import limit_batches, stored
 from spokewise.llm.words import Words, in_pieces, mix
 
 WINDOW = 35
@@ -143,6 +143,7 @@ def remove_repeats(docs: DataFrame, window: int = WINDOW) -> DataFrame:
     Returns ``key`` (see ``text_key``), ``n_words``, ``n_removed`` and ``kept``: the words
     that stay, joined by one space, in UTF-8.
     """
+    limit_batches(docs.sparkSession)
     texts = docs.select(text_key(F.col("text")).alias("key"), F.coalesce("text", F.lit("")).alias("text"))
     texts = texts.groupBy("key").agg(F.first("text").alias("text"), F.count(F.lit(1)).alias("copies"))
 

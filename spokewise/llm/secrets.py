@@ -17,6 +17,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from spokewise.llm.stored import limit_batches
 from spokewise.workspace import ensure_checkpoint_dir
 
 ASSIGN = re.compile(
@@ -72,6 +73,7 @@ def scan_secrets(docs: DataFrame, owner: Column, repository: Column) -> DataFram
     ``examples`` (spans whose value many owners have).
     """
     ensure_checkpoint_dir(docs.sparkSession)
+    limit_batches(docs.sparkSession)
     rest = [c for c in docs.columns if c != "text"]
     rows = docs.select(
         F.struct(F.struct(*rest).alias("own"), owner.alias("owner"), repository.alias("repository")).alias("row"), "text"

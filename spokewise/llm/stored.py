@@ -1,6 +1,6 @@
-"""Keep a job's intermediate rows in the folder that all executors share."""
+"""Settings and storage for jobs that pass large texts through Python workers."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 
 from spokewise.workspace import new_run_folder
 
@@ -13,3 +13,11 @@ def stored(rows: DataFrame, label: str) -> DataFrame:
     folder = new_run_folder(rows.sparkSession, label)
     rows.write.option("compression", "zstd").parquet(folder)
     return rows.sparkSession.read.schema(rows.schema).parquet(folder)
+
+
+def limit_batches(spark: SparkSession, size: str = "8m") -> None:
+    """Hand Python workers rows of about this many bytes at a time.
+
+    Without it a batch has 10,000 rows of any length, and each worker holds several copies.
+    """
+    spark.conf.set("spark.sql.execution.arrow.maxBytesPerBatch", size)
