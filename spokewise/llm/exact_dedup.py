@@ -22,6 +22,8 @@ from spokewise.workspace import ensure_checkpoint_dir
 UPPER, LOWER = "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz"
 # Distinct digests that share a filter; the number of buckets follows from it.
 DIGESTS_PER_FILTER = 50_000
+# Stands for a missing id where rows are joined by it.
+NO_ID = -(2**63)
 FILTER_SCHEMA = "bucket bigint, seed bigint, segment bigint, segments bigint, slots binary"
 
 
@@ -134,9 +136,8 @@ def mark_duplicates_job(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def drop_duplicates(docs: DataFrame) -> DataFrame:
     """The documents that stay, with all their columns."""
-    kept = mark_duplicates(docs, halves()).where("kept").select("digest", F.col("doc_id").alias("_id"))
-    rows = docs.select(F.struct(*docs.columns).alias("row"), F.col("doc_id").alias("_id"))
-    rows = rows.withColumn("digest", text_digest(F.col("row.text")))
-    same = rows["_id"].eqNullSafe(kept["_id"]) & (rows["digest"] == kept["digest"])
+    known = F.coalesce("doc_id", F.lit(NO_ID))
+    kept = mark_duplicates(docs, halves()).where("kept").select("digest", known.alias("id"))
+    rows = docs.select(F.struct(*docs.columns).alias("row"), known.alias("id"), text_digest(F.col("text")).alias("digest"))
     # Rows that share both the id and the text lie in one partition after the join.
-    return rows.join(kept, same, "left_semi").dropDuplicates(["digest", "_id"]).select("row.*")
+    return rows.join(kept, ["digest", "id"], "left_semi").dropDuplicates(["digest", "id"]).select("row.*")
