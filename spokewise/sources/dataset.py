@@ -2,7 +2,7 @@
 
 The ten data columns are read by the declared schema and the two partition columns are
 typed from directory names, so nothing is inferred. A date range becomes a partition
-filter: only directories inside it are listed and read.
+filter: all directories are listed, only those inside it are read.
 """
 
 import datetime as dt
