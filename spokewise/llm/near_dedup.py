@@ -107,11 +107,11 @@ def _sketch_rows(batches):
             offsets = pa.array(np.arange(len(texts) + 1, dtype=np.int32) * SKETCHES)
             yield pa.RecordBatch.from_arrays(
                 [
-                    batch.column("key").slice(start, len(texts)),
+                    *(batch.column(c).slice(start, len(texts)) for c in ("key", "row")),
                     pa.ListArray.from_arrays(offsets, pa.array(buckets.ravel().view(np.int64))),
                     pa.array([row.tobytes() for row in sampled], pa.binary()),
                 ],
-                ["key", "buckets", "sampled"],
+                ["key", "row", "buckets", "sampled"],
             )
 
 
@@ -240,9 +240,11 @@ def _aligned(pairs: DataFrame, texts: DataFrame) -> DataFrame:
 def near_groups(docs: DataFrame) -> DataFrame:
     """Groups of near-duplicate texts: ``key`` (see ``text_key``) and ``root``, for grouped texts only."""
     limit_batches(docs.sparkSession)
-    keyed = docs.select(text_key(F.col("text")).alias("key"), F.coalesce("text", F.lit("")).alias("text"))
-    sketched = keyed.mapInArrow(_sketch_rows, "key binary, buckets array<bigint>, sampled binary").dropDuplicates(["key"])
-    sketched = stored(sketched, "sketches")
+    keyed = docs.select(
+        text_key(F.col("text")).alias("key"), F.xxhash64("doc_id").alias("row"), F.coalesce("text", F.lit("")).alias("text")
+    )
+    schema = "key binary, row bigint, buckets array<bigint>, sampled binary"
+    sketched = stored(keyed.mapInArrow(_sketch_rows, schema).dropDuplicates(["key"]), "sketches")
 
     following = F.element_at("buckets", (F.col("pos") + 1) % SKETCHES + 1)
     members = sketched.where("buckets[0] <> 0").select("key", "buckets", F.posexplode("buckets").alias("pos", "bucket"))
@@ -251,6 +253,12 @@ def near_groups(docs: DataFrame) -> DataFrame:
     part = F.pmod(F.xxhash64("next"), F.ceil(F.col("n") / BLOCK))
     members = stored(members.join(common, "bucket").select("key", "bucket", part.alias("part")), "members")
 
+    # The texts of all candidates are fetched once, each from the one row that stands for its
+    # copies: joining by row spreads the copies of a common text over all tasks.
+    wanted = stored(sketched.join(members, "key", "left_semi").select("key", "row"), "wanted")
+    texts = keyed.join(wanted, ["key", "row"], "left_semi").groupBy("key").agg(F.first("text").alias("text"))
+    texts = stored(texts, "texts")
+
     def candidates(roots: DataFrame | None) -> DataFrame:
         rows = members.join(sketched.select("key", "sampled"), "key")
         if roots is None:
@@ -262,9 +270,7 @@ def near_groups(docs: DataFrame) -> DataFrame:
         return found.distinct()
 
     pairs = stored(candidates(None), "pairs")
-    wanted = pairs.select(F.explode(F.array("a", "b")).alias("key")).distinct()
-    texts = keyed.groupBy("key").agg(F.first("text").alias("text"))
-    checked = stored(_aligned(pairs, stored(texts.join(wanted, "key", "left_semi"), "texts")), "aligned")
+    checked = stored(_aligned(pairs, texts), "aligned")
     roots = connected(checked.where("near")).withColumnsRenamed({"node": "key"})
 
     # Where an alignment failed, its texts may still be near others of the same sketch.
@@ -272,8 +278,7 @@ def near_groups(docs: DataFrame) -> DataFrame:
     again = members.join(failed, "key", "left_semi").select("bucket", "part").distinct()
     members = members.join(again, ["bucket", "part"], "left_semi")
     rest = stored(candidates(roots).join(checked, ["a", "b"], "left_anti"), "rest")
-    wanted = rest.select(F.explode(F.array("a", "b")).alias("key")).distinct()
-    late = _aligned(rest, texts.join(wanted, "key", "left_semi")).where("near").select("a", "b")
+    late = _aligned(rest, texts).where("near").select("a", "b")
     return connected(checked.where("near").select("a", "b").unionByName(late)).withColumnsRenamed({"node": "key"})
 
 
