@@ -20,9 +20,9 @@ from spokewise.plans.loads import full_history_load
 from spokewise.schema import PARTITION_DATE, STORED_COLUMNS, TRIP_COLUMNS
 from spokewise.sources import fs
 from spokewise.sources.dataset import read_partitioned
-from spokewise.sources.sinks import replace_days
+from spokewise.sources.sinks import finish_publishing, publish, replace_days
 from spokewise.sources.trips import read_load_runs, read_revisions, read_source, table_path
-from spokewise.workspace import ensure_checkpoint_dir, new_run_folder
+from spokewise.workspace import new_run_folder
 
 log = logging.getLogger(__name__)
 
@@ -38,19 +38,25 @@ def _split_by_key(stored: DataFrame, ids: DataFrame, how: str) -> DataFrame:
     return no_key.unionByName(keyed.where(F.col(V.CID).isNotNull()).join(ids, V.CID, "left_anti")).drop(V.CID)
 
 
-def apply_latest_revisions(spark: SparkSession, root: str, window: DataFrame) -> list:
+def apply_latest_revisions(spark: SparkSession, root: str, window: DataFrame, before_writing=None) -> list:
     """Apply keyed revisions to the dataset at ``root``: each id's latest one wins.
 
     Stored rows of every id in ``window`` are replaced by that id's latest revision,
     or removed when it is a withdrawal. Returns the days rewritten: those whose
     multiset of stored rows changes. Other days' files are not touched, and applying
-    the same revisions again changes nothing further.
+    the same revisions again changes nothing further. ``before_writing`` is called with
+    those days before the dataset changes.
     """
+    finish_publishing(spark, root)
     winners = V.latest_revisions(window)
     ids = winners.select(V.CID)
+    new = to_stored(winners.where(~F.col("is_deleted")).select(*TRIP_COLUMNS))
+    # Two columns tell which days can change; only those days are then read whole.
     store = read_partitioned(spark, root)
+    held = _split_by_key(store.select("trip_id", PARTITION_DATE), ids, "left_semi")
+    near = held.select(PARTITION_DATE).unionByName(new.select(PARTITION_DATE)).distinct().collect()
+    store = store.where(F.col(PARTITION_DATE).isin([r[0] for r in near]))
     old = _split_by_key(store, ids, "left_semi")
-    new = to_stored(winners.where(~F.col("is_deleted")).select(*TRIP_COLUMNS))
     delta = (
         old.withColumn("_sign", F.lit(-1))
         .unionByName(new.withColumn("_sign", F.lit(1)))
@@ -63,20 +69,43 @@ def apply_latest_revisions(spark: SparkSession, root: str, window: DataFrame) ->
         return []
     on_days = F.col(PARTITION_DATE).isin(days)
     content = _split_by_key(store.where(on_days), ids, "left_anti").unionByName(new.where(on_days))
-    # Materialised in the shared checkpoint folder, so the rewrite never reads the
-    # files it is replacing.
-    ensure_checkpoint_dir(spark)
-    replace_days(content.checkpoint(), root, days)
+    if before_writing:
+        before_writing(days)
+    publish(content, root, days)
     return days
 
 
-def merge_revisions(spark: SparkSession, root: str, revisions: DataFrame, after, until) -> list:
+def merge_revisions(spark: SparkSession, root: str, revisions: DataFrame, after, until, before_writing=None) -> list:
     """Merge revisions with ``after`` < revised_at <= ``until`` into the dataset at ``root``.
 
     The dataset must hold the source as of ``after``; afterwards it holds the source
     as of ``until``. Returns the days rewritten.
     """
-    return apply_latest_revisions(spark, root, V.published_between(revisions, after=after, until=until))
+    window = V.published_between(revisions, after=after, until=until)
+    return apply_latest_revisions(spark, root, window, before_writing)
+
+
+def merge_and_summarise(spark: SparkSession, root: str, summary_root: str, revisions: DataFrame, after, until) -> list:
+    """Merge revisions, then bring the per-day summary up to date; returns the days summarised.
+
+    Days await their summary in a note that is written before the dataset changes and
+    cleared after the upsert, so running a stopped call again leaves no day stale.
+    """
+    note = f"{summary_root}/_awaiting"
+
+    def awaiting() -> list:
+        if not fs.exists(spark, f"{note}/_SUCCESS"):
+            return []
+        return [r.day for r in spark.read.schema("day date").parquet(note).collect()]
+
+    def write(days) -> None:
+        spark.createDataFrame([(d,) for d in days], "day date").coalesce(1).write.mode("overwrite").parquet(note)
+
+    merge_revisions(spark, root, revisions, after, until, lambda days: write(sorted({*days, *awaiting()})))
+    days = awaiting()
+    upsert_summary(spark, summary_root, root, days)
+    write([])
+    return days
 
 
 def daily_summary(stored: DataFrame) -> DataFrame:
@@ -215,8 +244,7 @@ def daily_summary_upsert_job(spark: SparkSession, tables_dir: str, before=WINDOW
     root = _store_as_of(spark, raw, revisions, before, "summary-store")
     summary_root = new_run_folder(spark, "summary")
     upsert_summary(spark, summary_root, root)
-    changed = merge_revisions(spark, root, revisions, before, after)
-    upsert_summary(spark, summary_root, root, changed)
+    merge_and_summarise(spark, root, summary_root, revisions, before, after)
     return read_summary(spark, summary_root)
 
 

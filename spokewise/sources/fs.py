@@ -2,7 +2,7 @@
 
 Listing directories answers which days and hours are stored without opening any data
 file. It goes through the JVM gateway of a classic Spark session. Nothing here
-deletes or renames.
+deletes.
 """
 
 import datetime as dt
@@ -22,7 +22,7 @@ def exists(spark: SparkSession, path: str) -> bool:
     return bool(fs.exists(jpath))
 
 
-def _glob_names(spark: SparkSession, pattern: str) -> list:
+def folder_names(spark: SparkSession, pattern: str) -> list:
     """Last path component of every directory matching a glob."""
     jpath, fs = _path(spark, pattern)
     statuses = fs.globStatus(jpath)
@@ -34,12 +34,12 @@ def _glob_names(spark: SparkSession, pattern: str) -> list:
 def stored_days(spark: SparkSession, root: str) -> list:
     """Days that have an hour partition under ``root``, sorted; a cleared day has none."""
     days = stored_days_by(spark, root, PARTITION_DATE)
-    return [d for d in days if _glob_names(spark, f"{root}/{PARTITION_DATE}={d.isoformat()}/{PARTITION_HOUR}=*")]
+    return [d for d in days if folder_names(spark, f"{root}/{PARTITION_DATE}={d.isoformat()}/{PARTITION_HOUR}=*")]
 
 
 def stored_days_by(spark: SparkSession, root: str, column: str) -> list:
     """Days that have a ``column=YYYY-MM-DD`` directory under ``root``, sorted."""
-    names = _glob_names(spark, f"{root}/{column}=*")
+    names = folder_names(spark, f"{root}/{column}=*")
     return sorted({dt.date.fromisoformat(n.split("=", 1)[1]) for n in names})
 
 
@@ -70,6 +70,27 @@ def stored_hours(spark: SparkSession, root: str, days, chunk: int = 200) -> list
     return sorted(found)
 
 
+def move_partitions(spark: SparkSession, staged: str, root: str) -> None:
+    """Move the data files of a partitioned folder into the same partitions of ``root``.
+
+    Names are unique, so a move that was stopped is completed by calling this again. Both
+    folders must be on one file system.
+    """
+    source, fs = _path(spark, staged)
+    base = fs.makeQualified(source).toString()
+    files = fs.listFiles(source, True)
+    paths = []
+    while files.hasNext():
+        path = files.next().getPath()
+        if path.getName().startswith("part-"):
+            paths.append(path)
+    for path in paths:
+        target, _ = _path(spark, root + path.toString()[len(base) :])
+        fs.mkdirs(target.getParent())
+        if not fs.rename(path, target):
+            raise OSError(f"could not move {path.toString()} to {target.toString()}")
+
+
 def mkdirs(spark: SparkSession, path: str) -> None:
     """Create ``path`` and its parents if missing."""
     jpath, fs = _path(spark, path)

@@ -10,6 +10,10 @@ rows unless it stops within the final swap, and loads of different days can run
 same time; running a stopped load again completes it. A replaced day that has no rows any
 more is then overwritten as a whole, which removes its hours. A single hour that the new
 rows no longer fill is overwritten with an empty file.
+
+Merges and compaction take their rows from the dataset itself, so running them again could
+not bring back what a stop within the final swap hides. They keep the new rows aside first
+(``publish``), and the next write to one of those days finishes what was stopped.
 """
 
 import datetime as dt
@@ -27,8 +31,12 @@ from spokewise.schema import (
     PARTITION_HOUR,
     STORED_COLUMNS,
     STORED_DATA_SCHEMA,
+    STORED_TRIP_SCHEMA,
 )
 from spokewise.sources import fs
+from spokewise.workspace import new_run_folder
+
+UNPUBLISHED = "_unpublished"
 
 
 @dataclass
@@ -53,12 +61,12 @@ def _distribute(df: DataFrame) -> DataFrame:
     return df.hint("rebalance", *PARTITION_COLUMNS)
 
 
-def write_partitioned(df: DataFrame, root: str) -> None:
-    """Append stored rows under ``root``, one directory per (day, hour) present."""
+def write_partitioned(df: DataFrame, root: str, mode: str = "append") -> None:
+    """Write stored rows under ``root``, one directory per (day, hour) present."""
     _prepare_session(df.sparkSession)
     (
         _distribute(df.select(*STORED_COLUMNS))
-        .write.mode("append")
+        .write.mode(mode)
         .partitionBy(*PARTITION_COLUMNS)
         .parquet(root)
     )
@@ -98,6 +106,53 @@ def clear_hour(spark: SparkSession, root: str, day: dt.date, hour: int) -> None:
     spark.createDataFrame([], STORED_DATA_SCHEMA).coalesce(1).write.mode("overwrite").parquet(path)
 
 
+def publish(rows: DataFrame, root: str, days, whole_days: bool = True, arrange=_distribute) -> None:
+    """Replace days, or only the hours that ``rows`` fill, by rows computed from the dataset.
+
+    The rows are written to the shared folder and noted under ``root`` before the dataset
+    changes. One such job may run on a dataset at a time.
+    """
+    spark = rows.sparkSession
+    _prepare_session(spark)
+    kept = new_run_folder(spark, "publish")
+    rows.select(*STORED_COLUMNS).write.parquet(kept)
+    _note_unpublished(spark, root, [(kept, day, whole_days) for day in days])
+    _publish_kept(spark, root, kept, days, whole_days, arrange)
+
+
+def _note_unpublished(spark: SparkSession, root: str, notes: list) -> None:
+    noted = spark.createDataFrame(notes, "kept string, day date, whole_days boolean")
+    noted.coalesce(1).write.mode("overwrite").parquet(f"{root}/{UNPUBLISHED}")
+
+
+def _publish_kept(spark: SparkSession, root: str, kept: str, days, whole_days: bool, arrange=_distribute) -> None:
+    rows = spark.read.schema(STORED_TRIP_SCHEMA).parquet(kept)
+    if whole_days:
+        _replace_days(rows, root, days)
+    else:
+        _overwrite_partitions(arrange(rows), root)
+    _note_unpublished(spark, root, [])
+
+
+def finish_publishing(spark: SparkSession, root: str, days=None) -> None:
+    """Complete a stopped ``publish`` if it concerns any of ``days`` (None: all days)."""
+    if not fs.exists(spark, f"{root}/{UNPUBLISHED}/_SUCCESS"):
+        return
+    notes = spark.read.schema("kept string, day date, whole_days boolean").parquet(f"{root}/{UNPUBLISHED}").collect()
+    if notes and (days is None or {n.day for n in notes} & set(days)):
+        _publish_kept(spark, root, notes[0].kept, [n.day for n in notes], notes[0].whole_days)
+
+
+def _overwrite_partitions(rows: DataFrame, root: str) -> None:
+    """Replace the (day, hour) partitions present in ``rows``."""
+    (
+        rows.write.mode("overwrite")
+        .option("partitionOverwriteMode", "dynamic")
+        .partitionBy(*PARTITION_COLUMNS)
+        .parquet(root)
+    )
+
+
 def replace_days(rows: DataFrame, root: str, days=None) -> ReplaceResult:
     """Make each listed day of ``root`` hold exactly ``rows`` of that day.
 
@@ -107,8 +162,13 @@ def replace_days(rows: DataFrame, root: str, days=None) -> ReplaceResult:
     partitions is observed during the write itself, so it matches the rows written
     even when the source changes between reads.
     """
+    refuse_stream_output(rows.sparkSession, root)
+    finish_publishing(rows.sparkSession, root, days)
+    return _replace_days(rows, root, days)
+
+
+def _replace_days(rows: DataFrame, root: str, days) -> ReplaceResult:
     spark = rows.sparkSession
-    refuse_stream_output(spark, root)
     _prepare_session(spark)
     day_list = None if days is None else sorted(set(days))
     rows = rows.select(*STORED_COLUMNS)
@@ -128,12 +188,7 @@ def replace_days(rows: DataFrame, root: str, days=None) -> ReplaceResult:
         F.collect_set(F.struct(*PARTITION_COLUMNS)).alias("parts"),
         F.count(F.lit(1)).alias("kept"),
     )
-    (
-        observed.write.mode("overwrite")
-        .option("partitionOverwriteMode", "dynamic")
-        .partitionBy(*PARTITION_COLUMNS)
-        .parquet(root)
-    )
+    _overwrite_partitions(observed, root)
     metrics = observation.get
     written = sorted((p[0], p[1]) for p in metrics["parts"])
     target_days = day_list if day_list is not None else sorted({d for d, _ in written})
@@ -173,6 +228,7 @@ def compact_partitions(
     if max_files < 1:
         raise ValueError("max_files must be at least 1")
     refuse_stream_output(spark, root)
+    finish_publishing(spark, root)
     _prepare_session(spark)
     crowded = [(d, h) for d, h, n in fs.partition_file_counts(spark, root, first, last) if n > max_files]
     if not crowded:
@@ -185,11 +241,5 @@ def compact_partitions(
         F.col(PARTITION_DATE).isin(days)
     ).where(chosen)
     bucket = F.pmod(F.xxhash64(*STORED_COLUMNS), F.lit(max_files))
-    rebucketed = rows.repartition(*[F.col(c) for c in PARTITION_COLUMNS], bucket)
-    (
-        rebucketed.write.mode("overwrite")
-        .option("partitionOverwriteMode", "dynamic")
-        .partitionBy(*PARTITION_COLUMNS)
-        .parquet(root)
-    )
+    publish(rows, root, days, whole_days=False, arrange=lambda r: r.repartition(*PARTITION_COLUMNS, bucket))
     return crowded

@@ -33,40 +33,41 @@ def streaming_partitioned_ingest_job(spark: SparkSession, tables_dir: str) -> Da
     return read_partitioned(spark, f"{run}/trips")
 
 
-def _changelog_job(spark: SparkSession, tables_dir: str, label: str, build, mode: str = "update"):
+def _changelog_job(spark: SparkSession, tables_dir: str, label: str, build, keys):
     run = new_run_folder(spark, label)
     stream = ingest.trip_stream(spark, table_path(tables_dir, "bike_trips"))
-    _run([running.start_changelog(build(stream), f"{run}/out", f"{run}/checkpoint", mode)])
+    _run([running.start_changelog(build(stream), f"{run}/out", f"{run}/checkpoint", keys=keys)])
     return f"{run}/out"
 
 
 def streaming_trips_per_day_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Running trips per day over the trip stream, as it stands at the end."""
-    out = _changelog_job(spark, tables_dir, "stream-daily", running.trips_per_day_updates)
+    out = _changelog_job(spark, tables_dir, "stream-daily", running.trips_per_day_updates, ["date"])
     return running.latest_by_key(spark, out, "date date, trip_count bigint", ["date"])
 
 
 def streaming_hourly_counts_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Rows and trips per one-hour event-time window over the trip stream."""
-    out = _changelog_job(spark, tables_dir, "stream-hourly", running.hourly_window_updates)
+    keys = ["window_start", "window_end"]
+    out = _changelog_job(spark, tables_dir, "stream-hourly", running.hourly_window_updates, keys)
     schema = "window_start timestamp, window_end timestamp, row_count bigint, trip_count bigint"
-    return running.latest_by_key(spark, out, schema, ["window_start", "window_end"])
+    return running.latest_by_key(spark, out, schema, keys)
 
 
 def streaming_route_counts_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Running trips per directed route over the trip stream."""
-    out = _changelog_job(spark, tables_dir, "stream-routes", running.route_count_updates)
+    keys = ["start_station_id", "start_station_name", "end_station_id", "end_station_name"]
+    out = _changelog_job(spark, tables_dir, "stream-routes", running.route_count_updates, keys)
     schema = (
         "start_station_id bigint, start_station_name string, end_station_id bigint, "
         "end_station_name string, trip_route_count bigint"
     )
-    keys = ["start_station_id", "start_station_name", "end_station_id", "end_station_name"]
     return running.latest_by_key(spark, out, schema, keys)
 
 
 def streaming_busiest_hour_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The busiest hour of the day, ties kept, maintained over the trip stream."""
-    out = _changelog_job(spark, tables_dir, "stream-busiest", running.hour_total_updates)
+    out = _changelog_job(spark, tables_dir, "stream-busiest", running.hour_total_updates, ["hour_of_the_day"])
     return running.busiest_hour_now(spark, out)
 
 

@@ -12,7 +12,7 @@ from spokewise.operators.transforms import to_stored
 from spokewise.plans import loads as L
 from spokewise.sources import catalog, fs
 from spokewise.sources.dataset import read_partitioned
-from spokewise.sources.sinks import write_partitioned
+from spokewise.sources.sinks import compact_partitions
 from spokewise.sources.trips import SchemaMismatch, read_source
 from spokewise.streaming import ingest
 
@@ -61,17 +61,29 @@ def test_run_date_with_a_line_feed_is_refused():
         parse_run_date("2024-04-30\n")
 
 
-def test_streams_and_loads_keep_to_their_own_folders(spark, workdir):
-    source, loaded, streamed = (os.path.join(workdir, x) for x in ("source", "loaded", "streamed"))
+def test_streams_and_loads_share_a_dataset(spark, workdir):
+    source, root = (os.path.join(workdir, x) for x in ("source", "trips"))
     edge_source(spark).write.parquet(source)
-    write_partitioned(to_stored(edge_source(spark)), loaded)
-    stream = ingest.trip_stream(spark, source)
-    with pytest.raises(ValueError, match="loaded partitions"):
-        ingest.start_partitioned_ingest(stream, loaded, workdir + "/held", workdir + "/one")
-    for query in ingest.start_partitioned_ingest(stream, streamed, workdir + "/held", workdir + "/two"):
+    L.daily_load(edge_source(spark), root, "2024-01-02")
+    loaded = read_partitioned(spark, root).count()
+    for query in ingest.start_partitioned_ingest(ingest.trip_stream(spark, source), root, workdir + "/held", workdir + "/cp"):
         query.awaitTermination()
+    assert read_partitioned(spark, root).count() == loaded + 8
+    L.daily_load(edge_source(spark), root, "2024-01-02")
+    assert read_partitioned(spark, root).count() == 8
+    compact_partitions(spark, root)
+    want = to_stored(edge_source(spark))
+    assert read_partitioned(spark, root).select(want.columns).exceptAll(want).count() == 0
+    assert read_partitioned(spark, root).count() == 8
+
+
+def test_a_file_sink_folder_is_refused(spark, workdir):
+    source, root = (os.path.join(workdir, x) for x in ("source", "trips"))
+    edge_source(spark).write.parquet(source)
+    query = ingest.trip_stream(spark, source).writeStream.format("parquet").option("checkpointLocation", workdir + "/cp")
+    query.trigger(availableNow=True).start(root).awaitTermination()
     with pytest.raises(ValueError, match="written by a stream"):
-        L.daily_load(edge_source(spark), streamed, "2024-01-02")
+        L.daily_load(edge_source(spark), root, "2024-01-02")
 
 
 def test_other_formats_are_checked_too(spark, workdir):
