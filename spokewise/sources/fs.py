@@ -6,6 +6,7 @@ deletes.
 """
 
 import datetime as dt
+from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.sql import SparkSession
 
@@ -76,19 +77,19 @@ def move_partitions(spark: SparkSession, staged: str, root: str) -> None:
     Names are unique, so a move that was stopped is completed by calling this again. Both
     folders must be on one file system.
     """
-    source, fs = _path(spark, staged)
-    base = fs.makeQualified(source).toString()
-    files = fs.listFiles(source, True)
-    paths = []
-    while files.hasNext():
-        path = files.next().getPath()
-        if path.getName().startswith("part-"):
-            paths.append(path)
-    for path in paths:
-        target, _ = _path(spark, root + path.toString()[len(base) :])
-        fs.mkdirs(target.getParent())
-        if not fs.rename(path, target):
-            raise OSError(f"could not move {path.toString()} to {target.toString()}")
+    # A glob, as recursive listing asks for each file's permissions and blocks.
+    pattern, fs = _path(spark, f"{staged}/{PARTITION_DATE}=*/{PARTITION_HOUR}=*/part-*")
+
+    def move(status) -> None:
+        path = status.getPath()
+        partition = "/".join(path.toString().rsplit("/", 3)[1:3])
+        folder, _ = _path(spark, f"{root}/{partition}")
+        fs.mkdirs(folder)
+        if not fs.rename(path, folder):
+            raise OSError(f"could not move {path.toString()} to {folder.toString()}")
+
+    with ThreadPoolExecutor(max_workers=16) as pool:
+        list(pool.map(move, fs.globStatus(pattern) or []))
 
 
 def mkdirs(spark: SparkSession, path: str) -> None:
