@@ -14,6 +14,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from spokewise.llm.running import spread_order, total_before
+from spokewise.llm.stored import stored
 from spokewise.workspace import ensure_checkpoint_dir
 
 WORD = r"[^\x20\x09-\x0D]+"
@@ -119,6 +120,8 @@ def mix_sources(
         .agg(F.max("order").alias("small_cut"))
     )
     plan = targets.join(large_cut.drop("large_taken"), "source_key", "left").join(small_cut, "source_key", "left")
+    # Read from files, the plan has a known size: Spark broadcasts it if small, and no text is shuffled.
+    plan = stored(plan, "mixing-plan")
 
     cut = F.when(large, F.col("large_cut")).otherwise(F.col("small_cut"))
     once_more = F.coalesce((F.col("part") > 0) & (F.col("order") <= cut), F.lit(False)).cast("bigint")
