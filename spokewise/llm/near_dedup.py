@@ -13,14 +13,13 @@ Groups are found without comparing everything with everything:
 * equal texts are one candidate, whatever their number;
 * within a sketch, the texts are joined by the links of highest estimated similarity, one
   fewer than there are texts, and only those are aligned;
-* where an alignment fails, a second round aligns each text of that sketch with the most
-  similar ones outside its group, and with the text that is most like all the others.
+* where texts of different groups still share a sketch, all of them are compared: a matrix
+  product counts the shingles that each two have in common, and those with enough are aligned.
 
-So the number of alignments grows with the number of texts, not with its square. In a large
-crowd of texts that are all just below the threshold, a single pair just above it can be missed.
-
-A sketch shared by very many texts (a passage found everywhere) is split by a further sketch,
-and its texts are read in blocks that carry over one text for each group found.
+So every two texts that share a sketch are in one group or were found not to be near. Only
+pairs that would join two groups are aligned. Counting is quick but grows with the square of
+a crowd of texts that are alike without being near; a crowd too large for one task is dealt
+out in blocks, and each block meets every other.
 
 Defined results: texts without a full shingle, empty and null ones included, match only texts
 with the same words; every row gets a group, of itself alone if nothing is near; repeated rows
@@ -46,10 +45,12 @@ SKETCHES = 16
 SAMPLED = 3
 # Of the 48 sampled shingles, texts at the threshold share about 40; fewer than this rules a pair out.
 LEAST_SHARED = 24
-# Texts outside its group that a text is aligned with in the second round, for each sketch.
-PARTNERS = 3
-# Texts of one sketch that are compared at once.
+# Texts of one sketch that are linked at once.
 BLOCK = 500
+# Texts of one sketch, and their characters, that meet another such block as a whole.
+CROWD, CROWD_CHARACTERS = 2000, 32_000_000
+# Shingles that are counted at once.
+COLUMNS = 4096
 
 
 class Shingles:
@@ -140,54 +141,29 @@ def _best_links(sampled: np.ndarray):
     return links, tree
 
 
-def _next_links(sampled: np.ndarray, group: np.ndarray):
-    """Links from each text to the most similar ones outside its group, and the text that is most like all.
-
-    Copies that were edited one by one are often nearer to their origin than to each other,
-    and the origin is the text most like all the others.
-    """
-    shared = np.stack([_shared(one, sampled) for one in sampled])
-    centre = int(shared.sum(axis=1).argmax())
-    shared[(group[:, None] == group) | (shared < LEAST_SHARED)] = -1
-    best = np.argsort(-shared, axis=1, kind="stable")[:, :PARTNERS]
-    links = {(min(a, b), max(a, b)) for a, row in enumerate(best.tolist()) for b in row if shared[a, b] >= 0}
-    links |= {(min(a, centre), max(a, centre)) for a in np.flatnonzero(shared[centre] >= 0).tolist()}
-    return sorted(links), centre
-
-
-def _links(again: bool):
-    """Candidate pairs from rows (bucket, part, key, sampled, root) that come sorted by the first two."""
+def _links(batches):
+    """Candidate pairs from rows (bucket, part, key, sampled) that come sorted by the first two."""
 
     def pairs(rows: list[tuple]) -> tuple[list[tuple[bytes, bytes]], list[tuple]]:
-        sampled = np.frombuffer(b"".join(r[1] for r in rows), np.uint32).reshape(len(rows), -1)
-        if again:
-            names = {root: i for i, root in enumerate({r[2] for r in rows})}
-            links, centre = _next_links(sampled, np.array([names[r[2]] for r in rows]))
-            heads = [centre]
-        else:
-            links, tree = _best_links(sampled)
-            heads = np.unique(tree)
-        return [(rows[a][0], rows[b][0]) for a, b in links], [rows[i] for i in heads]
-
-    def run(batches):
-        place, held = None, []
-        for batch in batches:
-            out = []
-            columns = [batch.column(c).to_pylist() for c in ("bucket", "part", "key", "sampled", "root")]
-            for bucket, part, *row in zip(*columns):
-                if (bucket, part) != place or len(held) >= BLOCK:
-                    heads = []
-                    if len(held) > 1:
-                        found, heads = pairs(held)
-                        out += found
-                    # Very common sketches: what stands for the texts so far goes on to meet the next block.
-                    held = heads[: BLOCK // 2] if (bucket, part) == place else []
-                    place = (bucket, part)
-                held.append(row)
-            yield _pairs_batch(out)
-        yield _pairs_batch(pairs(held)[0] if len(held) > 1 else [])
-
-    return run
+        links, tree = _best_links(np.frombuffer(b"".join(r[1] for r in rows), np.uint32).reshape(len(rows), -1))
+        return [(rows[a][0], rows[b][0]) for a, b in links], [rows[i] for i in np.unique(tree)]
+
+    place, held = None, []
+    for batch in batches:
+        out = []
+        columns = [batch.column(c).to_pylist() for c in ("bucket", "part", "key", "sampled")]
+        for bucket, part, *row in zip(*columns):
+            if (bucket, part) != place or len(held) >= BLOCK:
+                heads = []
+                if len(held) > 1:
+                    found, heads = pairs(held)
+                    out += found
+                # Very common sketches: what stands for the texts so far goes on to meet the next block.
+                held = heads[: BLOCK // 2] if (bucket, part) == place else []
+                place = (bucket, part)
+            held.append(row)
+        yield _pairs_batch(out)
+    yield _pairs_batch(pairs(held)[0] if len(held) > 1 else [])
 
 
 def _pairs_batch(pairs):
@@ -237,6 +213,82 @@ def _aligned(pairs: DataFrame, texts: DataFrame) -> DataFrame:
     return with_texts.mapInArrow(_verify, "a binary, b binary, near boolean")
 
 
+def _common(hashes: list[np.ndarray], one: np.ndarray, other: np.ndarray) -> np.ndarray:
+    """How many labelled shingles each text of one choice has in common with each of another."""
+    _, column, found = np.unique(np.concatenate(hashes), return_inverse=True, return_counts=True)
+    text = np.repeat(np.arange(len(hashes)), [len(h) for h in hashes])
+    # A shingle of a single text counts for nothing, except with itself.
+    several = found > 1
+    text, column = text[several[column]], (np.cumsum(several) - 1)[column[several[column]]]
+    order = np.argsort(column, kind="stable")
+    text, column = text[order], column[order]
+    common = np.zeros((len(one), len(other)), np.float32)
+    for begin in range(0, int(several.sum()), COLUMNS):
+        now = slice(*np.searchsorted(column, [begin, begin + COLUMNS]))
+        has = np.zeros((len(hashes), min(COLUMNS, int(several.sum()) - begin)), np.float32)
+        has[text[now], column[now] - begin] = 1
+        common += has[one] @ has[other].T
+    return common
+
+
+def _joining(rows: list[tuple], one: int, other: int) -> list[tuple[bytes, bytes]]:
+    """Near pairs that join the groups of two blocks; rows are (key, root, block, hashes)."""
+    names = {root: i for i, root in enumerate({r[1] for r in rows})}
+    if len(names) < 2:
+        return []
+    group = np.array([names[r[1]] for r in rows])
+    block, hashes = np.array([r[2] for r in rows]), [r[3] for r in rows]
+    sizes = np.array([len(h) for h in hashes])
+    these, those = np.flatnonzero(block == one), np.flatnonzero(block == other)
+    common, links = _common(hashes, these, those), []
+    for a, shared in zip(these, common):
+        # An alignment matches no more than what is in common.
+        enough = shared * (1 + SIMILARITY) >= SIMILARITY * (sizes[a] + sizes[those]) - 0.01
+        near = those[enough & ((those > a) | (one != other))]
+        while len(near := near[group[near] != group[a]]):
+            b, near = near[0], near[1:]
+            if aligned_similarity(hashes[a], hashes[b]) >= SIMILARITY:
+                links.append((rows[a][0], rows[b][0]))
+                group[group == group[b]] = group[a]
+    return links
+
+
+def _compare(batches):
+    """Near pairs between groups, from rows that come sorted by bucket and the two blocks that meet."""
+    place, held = None, []
+    for batch in batches:
+        out = []
+        rows = zip(*(batch.column(c).to_pylist() for c in ("bucket", "one", "other", "key", "root", "block")))
+        for _, texts in in_pieces(batch.column("text")):
+            shingles = Shingles(texts)
+            for begin, end, (*at, key, root, block) in zip(shingles.first, shingles.first[1:], rows):
+                if at != place:
+                    out += _joining(held, *place[1:]) if held else []
+                    place, held = at, []
+                held.append((key, root, block, shingles.hashes[begin:end]))
+        yield _pairs_batch(out)
+    yield _pairs_batch(_joining(held, *place[1:]) if held else [])
+
+
+def _between_groups(members: DataFrame, roots: DataFrame, texts: DataFrame) -> DataFrame:
+    """Near pairs (a, b) that join different groups of texts with a common sketch."""
+    sizes = texts.select("key", F.length("text").alias("size"))
+    rows = members.select("key", "bucket").join(roots, "key", "left").withColumn("root", F.coalesce("root", "key"))
+    # Two texts alone were aligned already. Sketches with the same texts need one comparison.
+    same = [F.bit_xor(F.xxhash64(F.lit(seed), "key")).alias(f"same_{seed}") for seed in (1, 2)]
+    blocks = F.ceil(F.greatest(F.count(F.lit(1)) / CROWD, F.sum("size") / CROWD_CHARACTERS)).alias("blocks")
+    mixed = (F.min("root") != F.max("root")) & (F.count(F.lit(1)) > 2)
+    crowds = rows.join(sizes, "key").groupBy("bucket").agg(blocks, mixed.alias("mixed"), *same)
+    crowds = stored(crowds.where("mixed").dropDuplicates(["same_1", "same_2"]).select("bucket", "blocks"), "crowds")
+
+    rows = rows.join(crowds, "bucket").withColumn("block", F.pmod(F.xxhash64("key"), "blocks"))
+    rows = rows.withColumn("to", F.explode(F.sequence(F.lit(0).cast("bigint"), F.col("blocks") - 1)))
+    place = ["bucket", F.least("block", "to").alias("one"), F.greatest("block", "to").alias("other")]
+    rows = rows.select(*place, "key", "root", "block").join(texts, "key")
+    rows = rows.repartition("bucket", "one", "other").sortWithinPartitions("bucket", "one", "other")
+    return rows.mapInArrow(_compare, "a binary, b binary")
+
+
 def near_groups(docs: DataFrame) -> DataFrame:
     """Groups of near-duplicate texts: ``key`` (see ``text_key``) and ``root``, for grouped texts only."""
     limit_batches(docs.sparkSession)
@@ -259,27 +311,13 @@ def near_groups(docs: DataFrame) -> DataFrame:
     texts = keyed.join(wanted, ["key", "row"], "left_semi").groupBy("key").agg(F.first("text").alias("text"))
     texts = stored(texts, "texts")
 
-    def candidates(roots: DataFrame | None) -> DataFrame:
-        rows = members.join(sketched.select("key", "sampled"), "key")
-        if roots is None:
-            rows = rows.withColumn("root", F.col("key"))
-        else:
-            rows = rows.join(roots, "key", "left").withColumn("root", F.coalesce("root", "key"))
-        rows = rows.select("bucket", "part", "key", "sampled", "root").repartition("bucket", "part")
-        found = rows.sortWithinPartitions("bucket", "part").mapInArrow(_links(roots is not None), "a binary, b binary")
-        return found.distinct()
-
-    pairs = stored(candidates(None), "pairs")
-    checked = stored(_aligned(pairs, texts), "aligned")
-    roots = connected(checked.where("near")).withColumnsRenamed({"node": "key"})
-
-    # Where an alignment failed, its texts may still be near others of the same sketch.
-    failed = checked.where("NOT near").select(F.explode(F.array("a", "b")).alias("key")).distinct()
-    again = members.join(failed, "key", "left_semi").select("bucket", "part").distinct()
-    members = members.join(again, ["bucket", "part"], "left_semi")
-    rest = stored(candidates(roots).join(checked, ["a", "b"], "left_anti"), "rest")
-    late = _aligned(rest, texts).where("near").select("a", "b")
-    return connected(checked.where("near").select("a", "b").unionByName(late)).withColumnsRenamed({"node": "key"})
+    rows = members.join(sketched.select("key", "sampled"), "key").select("bucket", "part", "key", "sampled")
+    rows = rows.repartition("bucket", "part").sortWithinPartitions("bucket", "part")
+    pairs = stored(rows.mapInArrow(_links, "a binary, b binary").distinct(), "pairs")
+    near = stored(_aligned(pairs, texts).where("near").select("a", "b"), "aligned")
+    roots = connected(near).withColumnsRenamed({"node": "key"})
+    late = stored(_between_groups(members, roots, texts), "late")
+    return connected(near.unionByName(late)).withColumnsRenamed({"node": "key"})
 
 
 def group_documents(docs: DataFrame) -> DataFrame:

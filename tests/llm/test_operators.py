@@ -244,6 +244,41 @@ def test_near_duplicates(docs, rows, none):
     assert near_dedup.group_documents(none).count() == 0
 
 
+def test_near_pairs_in_a_crowd_of_similar_texts(spark):
+    # Made-up pages of one template: each is near its own copy (about 0.83), and all others are below the threshold.
+    pick, words = random.Random(8), prose(7, 300).split(" ")
+    rows = []
+    for i in range(700):
+        page = list(words)
+        for copy in (0, 1):
+            for at in pick.sample(range(5, 295), 5):
+                page[at] = f"own{i}x{copy}x{at}"
+            rows.append((2 * i + copy, " ".join(page)))
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    hashes = near_dedup.Shingles(pa.array([text for _, text in rows]))
+    hashes = [hashes.hashes[a:b] for a, b in zip(hashes.first, hashes.first[1:])]
+    every = np.arange(len(rows))
+    sizes, common = np.array([len(h) for h in hashes]), near_dedup._common(hashes, every, every)
+    assert common[3, 8] == len(np.intersect1d(hashes[3], hashes[8]))
+    total = sizes[:, None] + sizes
+    root = every.copy()
+    for a, b in np.argwhere(np.triu(common / (total - common) >= near_dedup.SIMILARITY - 1e-6, 1)):
+        if near_dedup.aligned_similarity(hashes[a], hashes[b]) >= near_dedup.SIMILARITY:
+            root[root == root[b]] = root[a]
+    want = {frozenset(np.flatnonzero(root == r).tolist()) for r in root}
+    got = collections.defaultdict(set)
+    for r in near_dedup.group_documents(docs).collect():
+        got[r.group_id].add(r.doc_id)
+    assert len(want) > 400 and {frozenset(g) for g in got.values()} == want
+
+
+def test_blocks_of_a_crowd_all_meet(docs, monkeypatch):
+    groups = lambda: sorted(map(str, near_dedup.group_documents(docs).collect()))
+    want = groups()
+    monkeypatch.setattr(near_dedup, "CROWD", 1)
+    assert groups() == want
+
+
 def test_alignment_is_sensitive_to_order():
     one = np.arange(1, 101, dtype=np.uint64)
     assert near_dedup.aligned_similarity(one, one) == 1
