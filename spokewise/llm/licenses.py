@@ -1,14 +1,18 @@
 """Find licence notices by how much a licence's text helps to compress them.
 
-Lines with the wording of licences are candidate blocks. Each block is compressed alone and
-with every template as a raw zstandard dictionary. The template that saves the most of the
-block's bytes names the licence. The winner is then confirmed by comparing the words, so
-that the result also says what differs, such as a version number or a holder's name.
-
-Defined results: null and empty texts have no blocks; equal savings go to the template that
-comes first by name; every block of a long text is judged; repeated rows each give theirs.
+Words such as "license" or "hereby" are cues. Where a text has a cue that a template has too,
+the words around it are laid against the template, whatever the line breaks; the span that
+matches is compressed alone and with the template as a raw zstandard dictionary. A template is
+confirmed if it saves enough of the span's bytes and enough of its words are there, so that the
+result also says what differs, such as a version number or a holder's name. Case and
+punctuation around words play no part in that.
+
+Defined results: null and empty texts have no notices; each notice is reported at its own place,
+neighbours included; where templates compete for a place, the one that saves the most bytes
+wins, then the first by name; long texts are read whole; repeated rows each give theirs.
 """
 
+import collections
 import re
 from difflib import SequenceMatcher
 from functools import lru_cache
@@ -34,38 +38,79 @@ TEMPLATES = {
     "MIT-short": "Released under the MIT License.",
     "MPL": "This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0.",
 }
-CUES = r"(?i)licen[sc]e|permission is hereby|redistribution and use|free software"
-# A winner must save this share of the block's compressed bytes, and match this share of its words.
+CUES = r"(?i)licen[sc]e|hereby|redistribution"
+# A winner must save this share of the span's compressed bytes, and match this share of the template's words.
 LEAST_SAVED = 0.3
 LEAST_WORDS = 0.6
+PUNCTUATION = "\"'`“”‘’()[]<>,.;:*"
 FOUND = "doc_id bigint, start int, end int, license string, saved double, wording double, differences string"
 
 
-@lru_cache(maxsize=4)
+@lru_cache(maxsize=256)
 def _compressors(templates: tuple[tuple[str, str], ...]):
     raw = lambda text: zstandard.ZstdCompressionDict(text.encode(), dict_type=zstandard.DICT_TYPE_RAWCONTENT)
     make = lambda **options: zstandard.ZstdCompressor(level=19, write_content_size=False, **options)
     return make(), [(name, text, make(dict_data=raw(text))) for name, text in sorted(templates)]
 
 
-def blocks(text: str):
-    """Runs of neighbouring lines that hold a cue, as (start, end)."""
-    at, begin, end = 0, None, 0
-    for line in text.splitlines(keepends=True):
-        if re.search(CUES, line):
-            begin, end = (at if begin is None else begin), at + len(line.rstrip())
-        elif begin is not None:
-            yield begin, end
-            begin = None
-        at += len(line)
-    if begin is not None:
-        yield begin, end
+def _plain(words: list[str]) -> list[str]:
+    return [w.lower().strip(PUNCTUATION) for w in words]
+
+
+def _cues(words: list[str]) -> list[tuple[int, str]]:
+    """Places of cues among words, each with the cue."""
+    return [(i, m[0].lower().replace("licence", "license")) for i, w in enumerate(words) if (m := re.search(CUES, w))]
+
+
+@lru_cache(maxsize=4)
+def _laid_out(templates: tuple[tuple[str, str], ...]):
+    return [((name, text), _plain(text.split()), _cues(text.split())) for name, text in sorted(templates)]
+
+
+def _place(words: list[str], want: list[str], begin: int) -> tuple[int, int] | None:
+    """Where a template's words lie among a text's, if they start near ``begin``."""
+    slack = max(3, len(want) // 3)
+    low = max(begin - slack, 0)
+    near = words[low : max(begin + len(want) + slack, 0)]
+    known = set(near)
+    if sum(w in known for w in want) < LEAST_WORDS * len(want):
+        return None
+    found = SequenceMatcher(None, want, near, autojunk=False).get_matching_blocks()[:-1]
+    if sum(m.size for m in found) < LEAST_WORDS * len(want):
+        return None
+    # Words that differ at either end belong to the notice too.
+    first, last = found[0], found[-1]
+    end = last.b + last.size + len(want) - last.a - last.size
+    return low + max(first.b - first.a, 0), low + min(end, len(near))
+
+
+def notices(text: str, templates: tuple[tuple[str, str], ...]):
+    """Licence notices of a text as (start, end, name, saved, wording, differences), in order."""
+    spans = [m.span() for m in re.finditer(r"\S+", text)]
+    raw = [text[a:b] for a, b in spans]
+    words, cues = _plain(raw), collections.defaultdict(list)
+    for at, cue in _cues(raw):
+        cues[cue].append(at)
+    found = []
+    for template, want, own in _laid_out(templates):
+        begins = {at - place for place, cue in own for at in cues[cue]}
+        for first, last in {p for begin in begins if (p := _place(words, want, begin))}:
+            start, end = spans[first][0], spans[last - 1][1]
+            if result := judge(text[start:end], (template,)):
+                found.append((start, end, *result))
+    taken = []
+    for notice in sorted(found, key=lambda n: (-n[3] * (n[1] - n[0]), n[2], n[0])):
+        start, end = notice[:2]
+        # Notices side by side may share a word or two at their ends.
+        if all(2 * (min(end, b) - max(start, a)) <= min(end - start, b - a) for a, b, *_ in taken):
+            taken.append(notice)
+    return sorted(taken)
 
 
 def _wording(block: str, template: str) -> tuple[float, str]:
     """The share of the template's words found in order in the block, and the edits between them."""
     have, want = block.split(), template.split()
-    matcher = SequenceMatcher(None, want, have, autojunk=False)
+    matcher = SequenceMatcher(None, _plain(want), _plain(have), autojunk=False)
     edits = [(want[a:b], have[c:d]) for kind, a, b, c, d in matcher.get_opcodes() if kind == "replace" or kind == "delete"]
     matched = sum(m.size for m in matcher.get_matching_blocks())
     return matched / len(want), "; ".join(f"{' '.join(a)} -> {' '.join(b)}" for a, b in edits)
@@ -93,10 +138,9 @@ def scan_licenses(docs: DataFrame, templates: dict[str, str] = TEMPLATES) -> Dat
     def scan(frames):
         for frame in frames:
             found = [
-                (doc_id, start, end, *result)
+                (doc_id, *result)
                 for doc_id, text in zip(frame["doc_id"], frame["text"])
-                for start, end in blocks(text)
-                if (result := judge(text[start:end], known))
+                for result in notices(text, known)
             ]
             yield pd.DataFrame(found, columns=["doc_id", "start", "end", "license", "saved", "wording", "differences"])
 

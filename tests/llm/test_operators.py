@@ -5,6 +5,7 @@ import hashlib
 import math
 import random
 import re
+import textwrap
 
 import numpy as np
 import pyarrow as pa
@@ -208,6 +209,18 @@ def test_licences(spark):
     assert licenses.judge("Licensed under the Apache License, Version 9.1.", tuple(licenses.TEMPLATES.items()))[3] == "2.0. -> 9.1."
 
 
+def test_licences_across_lines_inside_paragraphs_and_side_by_side():
+    known = tuple(licenses.TEMPLATES.items())
+    found = lambda text: [(n[2], text[n[0] : n[1]].split()[0], text[n[0] : n[1]].split()[-1]) for n in licenses.notices(text, known)]
+    for name, first, last in (("MIT", "Permission", "restriction."), ("BSD", "Redistribution", "met:"), ("GPL", "This", "version.")):
+        notice = licenses.TEMPLATES[name]
+        assert found(prose(1, 90) + "\n" + textwrap.fill(notice, 75) + "\n" + prose(2, 90)) == [(name, first, last)]
+        assert found(textwrap.fill(notice, 60, initial_indent=" * ", subsequent_indent=" * "))[0][::2] == (name, last)
+        assert found(f"{prose(3, 200)} {notice} {prose(4, 200)}") == [(name, first, last)]
+    two = "Released under the MIT License.\nLicensed under the Apache License, Version 2.0.\nReleased under the MIT License."
+    assert [n[0] for n in found(two)] == ["MIT-short", "Apache-short", "MIT-short"]
+
+
 def test_repeats(docs, rows, none):
     words = [WORD.findall(t or "") for _, t, *_ in rows]
     for window in (3, repeats.WINDOW):
