@@ -26,19 +26,40 @@ from spokewise.llm.stored import limit_batches
 
 # Notices as their licences ask for them, or as they are commonly written.
 TEMPLATES = {
+    "AGPL": "This program is free software: you can redistribute it and/or modify it under the terms of the GNU Affero General Public License as published by the Free Software Foundation, either version 3 of the License, or (at your option) any later version.",
+    "AGPL-short": "This work is licensed under the GNU Affero General Public License, version 3.",
     "Apache": "Licensed under the Apache License, Version 2.0 (the License); you may not use this file except in compliance with the License.",
     "Apache-short": "Licensed under the Apache License, Version 2.0.",
     "BSD": "Redistribution and use in source and binary forms, with or without modification, are permitted provided that the following conditions are met:",
+    "BSD-short": "Released under the BSD License.",
+    "BSL": "Permission is hereby granted, free of charge, to any person or organization obtaining a copy of the software and accompanying documentation covered by this license (the Software) to use, reproduce, display, distribute, execute, and transmit the Software",
     "CC-BY": "This work is licensed under a Creative Commons Attribution 4.0 International License.",
     "CC-BY-NC": "Licensed under CC BY-NC 4.0.",
+    "CC-BY-NC-ND": "Licensed under CC BY-NC-ND 4.0.",
+    "CC-BY-NC-ND-full": "This work is licensed under a Creative Commons Attribution-NonCommercial-NoDerivatives 4.0 International License.",
+    "CC-BY-NC-SA": "Licensed under CC BY-NC-SA 4.0.",
+    "CC-BY-NC-SA-full": "This work is licensed under a Creative Commons Attribution-NonCommercial-ShareAlike 4.0 International License.",
+    "CC-BY-NC-full": "This work is licensed under a Creative Commons Attribution-NonCommercial 4.0 International License.",
+    "CC-BY-ND": "Licensed under CC BY-ND 4.0.",
+    "CC-BY-ND-full": "This work is licensed under a Creative Commons Attribution-NoDerivatives 4.0 International License.",
     "CC-BY-SA": "Licensed under CC BY-SA 4.0.",
+    "CC-BY-SA-full": "This work is licensed under a Creative Commons Attribution-ShareAlike 4.0 International License.",
+    "CC-BY-short": "Licensed under CC BY 4.0.",
+    "CC0": "To the extent possible under law, the author has waived all copyright and related or neighboring rights to this work.",
+    "EPL": "This program and the accompanying materials are made available under the terms of the Eclipse Public License 2.0 which is available at https://www.eclipse.org/legal/epl-2.0/",
     "GPL": "This program is free software: you can redistribute it and/or modify it under the terms of the GNU General Public License as published by the Free Software Foundation, either version 3 of the License, or (at your option) any later version.",
     "GPL-short": "This work is licensed under the GNU General Public License, version 3.",
+    "ISC": "Permission to use, copy, modify, and/or distribute this software for any purpose with or without fee is hereby granted, provided that the above copyright notice and this permission notice appear in all copies.",
+    "ISC-short": "Released under the ISC License.",
+    "LGPL": "This library is free software; you can redistribute it and/or modify it under the terms of the GNU Lesser General Public License as published by the Free Software Foundation; either version 2.1 of the License, or (at your option) any later version.",
+    "LGPL-short": "This work is licensed under the GNU Lesser General Public License, version 3.",
     "MIT": "Permission is hereby granted, free of charge, to any person obtaining a copy of this software and associated documentation files, to deal in the Software without restriction.",
     "MIT-short": "Released under the MIT License.",
     "MPL": "This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0.",
+    "Reserved": "All rights reserved.",
+    "Unlicense": "This is free and unencumbered software released into the public domain.",
 }
-CUES = r"(?i)licen[sc]e|hereby|redistribution"
+CUES = r"(?i)licen[sc]e|hereby|redistribution|reserved|waived|unencumbered"
 # A winner must save this share of the span's compressed bytes, and match this share of the template's words.
 LEAST_SAVED = 0.3
 LEAST_WORDS = 0.6

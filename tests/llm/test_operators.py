@@ -221,6 +221,16 @@ def test_licences_across_lines_inside_paragraphs_and_side_by_side():
     assert [n[0] for n in found(two)] == ["MIT-short", "Apache-short", "MIT-short"]
 
 
+def test_common_licences_and_reserved_rights():
+    known = tuple(licenses.TEMPLATES.items())
+    found = lambda text: [n[2] for n in licenses.notices(text, known)]
+    for name, notice in known:
+        assert found(f"{prose(1, 50)}\n{notice}\n{prose(2, 50)}") == [name]
+    assert found("Copyright 2020 A. Writer. All rights reserved.\n" + licenses.TEMPLATES["BSD"]) == ["Reserved", "BSD"]
+    for other in ("All seats reserved.", "All seats are reserved for members.", "A driving licence is needed."):
+        assert found(other) == []
+
+
 def test_repeats(docs, rows, none):
     words = [WORD.findall(t or "") for _, t, *_ in rows]
     for window in (3, repeats.WINDOW):
