@@ -4,8 +4,8 @@ Three patterns give the base spans: assignments to a name such as ``password``,
 ids, and long hexadecimal runs. Long runs that mix capitals, small letters and digits are
 further candidates. All candidate values are counted over the whole corpus by the distinct
 owners and repositories that hold them: an example key from some manual turns up under many
-owners, a real credential under one. Further candidates become spans of kind ``owned`` only
-if a single owner has them.
+owners, a real credential under one or, where a document was copied, a few. Further candidates
+become spans of kind ``owned`` unless they are such examples.
 
 Defined results: a null text counts as empty; a null owner is an owner of its own; repeated
 rows each get their own result; other columns pass through untouched in ``row``.
@@ -90,7 +90,7 @@ def scan_secrets(docs: DataFrame, owner: Column, repository: Column) -> DataFram
     held = held.groupBy("value").agg(F.count("repositories").alias("owners"), F.sum("repositories").alias("repositories"))
     judged = (
         candidates.join(held, "value")
-        .where((F.col("c.kind") < 3) | (F.col("owners") == 1))
+        .where((F.col("c.kind") < 3) | (F.col("owners") < EXAMPLE_OWNERS))
         .groupBy("row_id")
         .agg(
             F.sort_array(F.collect_list(F.struct("c.start", "c.kind", "c.end"))).alias("spans"),

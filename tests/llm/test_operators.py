@@ -256,6 +256,15 @@ def test_secrets(spark):
     assert secrets.find_candidates("token=token: abcdefgh") == []
 
 
+def test_secret_in_a_copied_document(spark):
+    # Made-up values: the first is held by two owners, the second by three.
+    copied, example = "Zk3" * 9, "Yq8" * 9
+    rows = [(i, f"x {copied} y", f"o{i}") for i in (1, 2)] + [(i, f"x {example} y", f"o{i}") for i in (3, 4, 5)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, source string")
+    got = {r.row.doc_id: len(r.spans) for r in secrets.scan_secrets(docs, F.col("source"), F.col("doc_id")).collect()}
+    assert got == {1: 1, 2: 1, 3: 0, 4: 0, 5: 0}
+
+
 def test_near_duplicates(docs, rows, none):
     group = collections.defaultdict(set)
     for r in near_dedup.group_documents(docs).collect():
