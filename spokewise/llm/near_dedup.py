@@ -320,12 +320,18 @@ def near_groups(docs: DataFrame) -> DataFrame:
     return connected(near.unionByName(late)).withColumnsRenamed({"node": "key"})
 
 
-def group_documents(docs: DataFrame) -> DataFrame:
-    """The group of every row: doc_id, ``group_id`` (its smallest doc_id) and ``group_size``."""
+def _grouped_texts(docs: DataFrame) -> DataFrame:
+    """Every distinct text: ``key``, ``first_id`` (its smallest doc_id), ``copies`` and its group's ``root``."""
     copies = docs.select("doc_id", text_key(F.col("text")).alias("key"))
     texts = copies.groupBy("key").agg(F.min("doc_id").alias("first_id"), F.count(F.lit(1)).alias("copies"))
     texts = texts.join(near_groups(docs), "key", "left").withColumn("root", F.coalesce("root", "key"))
-    texts = stored(texts, "groups")
+    return stored(texts, "groups")
+
+
+def group_documents(docs: DataFrame) -> DataFrame:
+    """The group of every row: doc_id, ``group_id`` (its smallest doc_id) and ``group_size``."""
+    copies = docs.select("doc_id", text_key(F.col("text")).alias("key"))
+    texts = _grouped_texts(docs)
     groups = texts.groupBy("root").agg(F.min("first_id").alias("group_id"), F.sum("copies").alias("group_size"))
     return copies.join(texts.select("key", "root").join(groups, "root"), "key").select("doc_id", "group_id", "group_size")
 
@@ -336,7 +342,13 @@ def group_documents_job(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def keep_one_each(docs: DataFrame) -> DataFrame:
-    """One document of each group, that with the smallest doc_id, with all its columns."""
-    first = group_documents(docs).select(F.col("group_id").alias("_id")).distinct()
-    rows = docs.select(F.struct(*docs.columns).alias("row"), F.col("doc_id").alias("_id"))
-    return rows.join(first, rows["_id"].eqNullSafe(first["_id"]), "left_semi").dropDuplicates(["_id"]).select("row.*")
+    """One document of each group, that with the smallest doc_id, with all its columns.
+
+    Groups are told apart by their texts, so ids may be missing or shared.
+    """
+    order = F.struct(F.col("first_id").isNull(), "first_id", "key")
+    first = _grouped_texts(docs).groupBy("root").agg(F.min(order).alias("first"))
+    first = first.select(F.col("first.key").alias("first_key"), F.col("first.first_id").alias("first_id"))
+    rows = docs.select(F.struct(*docs.columns).alias("row"), F.col("doc_id").alias("id"), text_key(F.col("text")).alias("key"))
+    kept = rows.join(first, (F.col("key") == F.col("first_key")) & F.col("id").eqNullSafe(F.col("first_id")), "left_semi")
+    return kept.dropDuplicates(["key", "id"]).select("row.*")

@@ -276,6 +276,13 @@ def test_near_duplicates(docs, rows, none):
     assert near_dedup.group_documents(none).count() == 0
 
 
+def test_one_of_each_group_without_unique_ids(spark):
+    texts = [prose(i, 80) for i in range(4)]
+    rows = [(None, texts[0]), (None, texts[1]), (None, texts[1]), (7, texts[2]), (7, texts[3]), (8, texts[3])]
+    kept = near_dedup.keep_one_each(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    assert sorted(r.text for r in kept) == sorted(texts) and 8 not in {r.doc_id for r in kept}
+
+
 def test_near_pairs_in_a_crowd_of_similar_texts(spark):
     # Made-up pages of one template: each is near its own copy (about 0.83), and all others are below the threshold.
     pick, words = random.Random(8), prose(7, 300).split(" ")
