@@ -164,7 +164,7 @@ def learn_languages(labelled: DataFrame, seed: int = 5) -> tuple[tuple[str, str]
     Takes the first ``SAMPLE_CHARACTERS_EACH`` characters of ``SAMPLE_DOCUMENTS`` random
     documents per language, so what reaches the driver grows only with the number of languages.
     """
-    order = Window.partitionBy("lang").orderBy(spread_order(seed, "doc_id"), "doc_id")
+    order = Window.partitionBy("lang").orderBy(spread_order(seed, "doc_id"), "doc_id", F.xxhash64("text"))
     usable = labelled.where("lang IS NOT NULL AND length(text) > 0")
     sample = (
         usable.select("lang", F.substring("text", 1, SAMPLE_CHARACTERS_EACH).alias("text"), F.row_number().over(order).alias("place"))
@@ -203,7 +203,12 @@ def identify_languages_job(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def keep_known_languages(docs: DataFrame) -> DataFrame:
-    """Documents whose text is in one of the labelled languages, with all their columns."""
-    samples = learn_languages(docs.where(~held_out()))
+    """Documents whose text is in one of the labelled languages, with all their columns.
+
+    Without any labelled text, every text with a letter stays.
+    """
+    samples = learn_languages(docs)
+    if not samples:
+        return docs.where(F.col("text").rlike(r"\p{L}"))
     rows = identify(docs.select(F.struct(*docs.columns).alias("row"), F.col("text")), samples)
     return rows.where(F.col("language.lang") != UNKNOWN).select("row.*")

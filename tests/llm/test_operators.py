@@ -148,6 +148,13 @@ def test_language(spark, none):
     assert language.classify(["text"], ())[0] == ["und"]
 
 
+def test_known_languages_without_labels_or_ids(spark):
+    texts = [prose(1, 40), "12 !?", None, "日本"]
+    for doc_id, lang in ((1, None), (None, "aa"), (None, None)):
+        docs = spark.createDataFrame([(doc_id, t, lang) for t in texts], "doc_id long, text string, lang string")
+        assert {r.text for r in language.keep_known_languages(docs).collect()} == {texts[0], texts[3]}
+
+
 def test_search_matches_brute_force(docs, rows, none):
     bags = {i: collections.Counter(WORD.findall(t or "")) for i, t, *_ in rows[:-2]}
     unique = docs.where("doc_id IS NOT NULL").dropDuplicates(["doc_id"])
