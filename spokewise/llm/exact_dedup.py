@@ -20,7 +20,7 @@ from spokewise.llm.fuse import FuseFilter, build_filter
 from spokewise.workspace import ensure_checkpoint_dir
 
 UPPER, LOWER = "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz"
-# Distinct digests that share a filter; the number of buckets follows from it.
+# Distinct digests of the larger side that share a filter; the number of buckets follows from it.
 DIGESTS_PER_FILTER = 50_000
 # Stands for a missing id where rows are joined by it.
 NO_ID = -(2**63)
@@ -74,7 +74,7 @@ def match_batch(snapshot: DataFrame, incoming: DataFrame) -> DataFrame:
     digests = lambda docs: docs.select("doc_id", text_digest(F.col("text")).alias("digest"))
     stored, new = _group(digests(snapshot)).checkpoint(), _group(digests(incoming)).checkpoint()
 
-    buckets = max(1, -(-stored.count() // DIGESTS_PER_FILTER))
+    buckets = max(1, -(-max(stored.count(), new.count()) // DIGESTS_PER_FILTER))
     key = F.xxhash64("digest")
     keyed = lambda groups: groups.select("*", key.alias("key"), F.pmod(key, F.lit(buckets)).alias("bucket"))
     positives = screen(keyed(new), build_filters(keyed(stored)))

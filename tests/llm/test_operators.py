@@ -116,6 +116,14 @@ def test_exact_duplicates(docs, rows, none):
     assert exact_dedup.drop_duplicates(none).count() == 0
 
 
+def test_large_batch_against_an_empty_snapshot_is_spread(docs, none, monkeypatch):
+    seen, screen = [], exact_dedup.screen
+    monkeypatch.setattr(exact_dedup, "DIGESTS_PER_FILTER", 3)
+    monkeypatch.setattr(exact_dedup, "screen", lambda new, filters: seen.append(new) or screen(new, filters))
+    assert exact_dedup.match_batch(none, docs).count() == seen[0].count()
+    assert seen[0].select("bucket").distinct().count() > 1
+
+
 def test_url_rules(spark):
     cases = {
         "http://a.b.NET/en/1?x": ("a.b.net", "/en/1", "net/", "block"),
