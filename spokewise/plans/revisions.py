@@ -19,7 +19,7 @@ from spokewise.operators.transforms import to_stored
 from spokewise.plans.loads import full_history_load
 from spokewise.schema import PARTITION_DATE, STORED_COLUMNS, TRIP_COLUMNS
 from spokewise.sources import fs
-from spokewise.sources.dataset import read_partitioned
+from spokewise.sources.dataset import read_days, read_partitioned
 from spokewise.sources.sinks import finish_publishing, publish, replace_days
 from spokewise.sources.trips import read_load_runs, read_revisions, read_source, table_path
 from spokewise.workspace import new_run_folder
@@ -52,10 +52,9 @@ def apply_latest_revisions(spark: SparkSession, root: str, window: DataFrame, be
     ids = winners.select(V.CID)
     new = to_stored(winners.where(~F.col("is_deleted")).select(*TRIP_COLUMNS))
     # Two columns tell which days can change; only those days are then read whole.
-    store = read_partitioned(spark, root)
-    held = _split_by_key(store.select("trip_id", PARTITION_DATE), ids, "left_semi")
+    held = _split_by_key(read_partitioned(spark, root).select("trip_id", PARTITION_DATE), ids, "left_semi")
     near = held.select(PARTITION_DATE).unionByName(new.select(PARTITION_DATE)).distinct().collect()
-    store = store.where(F.col(PARTITION_DATE).isin([r[0] for r in near]))
+    store = read_days(spark, root, [r[0] for r in near])
     old = _split_by_key(store, ids, "left_semi")
     delta = (
         old.withColumn("_sign", F.lit(-1))
@@ -67,8 +66,10 @@ def apply_latest_revisions(spark: SparkSession, root: str, window: DataFrame, be
     days = sorted(r[0] for r in delta.select(PARTITION_DATE).distinct().collect())
     if not days:
         return []
-    on_days = F.col(PARTITION_DATE).isin(days)
-    content = _split_by_key(store.where(on_days), ids, "left_anti").unionByName(new.where(on_days))
+    # The days come as a table of their own, so that the plan does not grow with their number.
+    changed = spark.createDataFrame([(d,) for d in days], f"{PARTITION_DATE} date")
+    new_on_days = new.join(changed, PARTITION_DATE, "left_semi").select(*STORED_COLUMNS)
+    content = _split_by_key(read_days(spark, root, days), ids, "left_anti").unionByName(new_on_days)
     if before_writing:
         before_writing(days)
     publish(content, root, days)
@@ -123,12 +124,11 @@ def upsert_summary(spark: SparkSession, summary_root: str, store_root: str, days
     own partition, and a day left without trips is overwritten empty.
     """
     spark.conf.set("spark.sql.parquet.outputTimestampType", "TIMESTAMP_MICROS")
-    stored = read_partitioned(spark, store_root)
     if days is not None:
         days = sorted(set(days))
         if not days:
             return
-        stored = stored.where(F.col(PARTITION_DATE).isin(days))
+    stored = read_partitioned(spark, store_root) if days is None else read_days(spark, store_root, days)
     rows = daily_summary(stored)
     rows.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("date").parquet(
         summary_root

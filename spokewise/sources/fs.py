@@ -2,16 +2,20 @@
 
 Listing directories answers which days and hours are stored without opening any data
 file. It goes through the JVM gateway of a classic Spark session. Nothing here
-deletes.
+deletes: partitions that a load leaves without rows are moved to a hidden folder.
 """
 
 import datetime as dt
+import re
 from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.sql import SparkSession
 
 from spokewise.schema import PARTITION_DATE, PARTITION_HOUR
 
+REPLACED = "_replaced"
+_PARTITION = re.compile(rf"{PARTITION_DATE}=([0-9-]+)/{PARTITION_HOUR}=([0-9]+)(?=[,}}])")
+
 
 def _path(spark: SparkSession, path: str):
     jpath = spark._jvm.org.apache.hadoop.fs.Path(path)
@@ -33,44 +37,48 @@ def folder_names(spark: SparkSession, pattern: str) -> list:
 
 
 def stored_days(spark: SparkSession, root: str) -> list:
-    """Days that have an hour partition under ``root``, sorted; a cleared day has none."""
-    days = stored_days_by(spark, root, PARTITION_DATE)
-    return [d for d in days if folder_names(spark, f"{root}/{PARTITION_DATE}={d.isoformat()}/{PARTITION_HOUR}=*")]
+    """Days that have a folder under ``root``, sorted; a cleared day has none."""
+    return stored_days_by(spark, root, PARTITION_DATE)
 
 
 def stored_days_by(spark: SparkSession, root: str, column: str) -> list:
     """Days that have a ``column=YYYY-MM-DD`` directory under ``root``, sorted."""
-    names = folder_names(spark, f"{root}/{column}=*")
-    return sorted({dt.date.fromisoformat(n.split("=", 1)[1]) for n in names})
-
+    days = re.findall(rf"/{column}=([0-9-]+)(?=[,}}])", matching_paths(spark, f"{root}/{column}=*"))
+    return sorted(dt.date.fromisoformat(d) for d in days)
 
-def stored_hours(spark: SparkSession, root: str, days, chunk: int = 200) -> list:
-    """(day, hour) partitions of the given days that hold rows, sorted.
-
-    Only the directories of those days are listed, through a glob, and Spark reads
-    nothing but their footers; the distinct pairs, at most 24 per day, come back in
-    one collect.
-    """
-    from pyspark.errors import AnalysisException
-
-    from spokewise.schema import STORED_TRIP_SCHEMA
 
+def stored_hours(spark: SparkSession, root: str, days, chunk: int = 500) -> list:
+    """(day, hour) partitions of the given days, sorted; other days' folders are not listed."""
     days = sorted(set(days))
     found = set()
     for i in range(0, len(days), chunk):
         names = ",".join(d.isoformat() for d in days[i : i + chunk])
-        pattern = f"{root}/{PARTITION_DATE}={{{names}}}/{PARTITION_HOUR}=*"
-        try:
-            df = spark.read.schema(STORED_TRIP_SCHEMA).option("basePath", root).parquet(pattern)
-            pairs = df.select(PARTITION_DATE, PARTITION_HOUR).distinct().collect()
-        except AnalysisException as error:
-            if "PATH_NOT_FOUND" in str(error) or "does not exist" in str(error):
-                continue
-            raise
-        found.update((r[0], r[1]) for r in pairs)
+        names = f"{{{names}}}" if "," in names else names
+        text = matching_paths(spark, f"{root}/{PARTITION_DATE}={names}/{PARTITION_HOUR}=*")
+        found.update((dt.date.fromisoformat(d), int(h)) for d, h in _PARTITION.findall(text))
     return sorted(found)
 
 
+def matching_paths(spark: SparkSession, pattern: str) -> str:
+    """All paths matching a glob as one text, which crosses the gateway in one call."""
+    jpath, fs = _path(spark, pattern)
+    statuses = fs.globStatus(jpath)
+    if statuses is None:
+        return ""
+    return spark._jvm.org.apache.commons.lang3.ArrayUtils.toString(
+        spark._jvm.org.apache.hadoop.fs.FileUtil.stat2Paths(statuses)
+    )
+
+
+def set_aside(spark: SparkSession, root: str, folder: str, label: str) -> None:
+    """Move the partition ``folder`` of ``root`` below its hidden folder ``_replaced/label``."""
+    source, fs = _path(spark, f"{root}/{folder}")
+    target, _ = _path(spark, f"{root}/{REPLACED}/{label}/{folder}")
+    fs.mkdirs(target.getParent())
+    if not fs.rename(source, target):
+        raise OSError(f"could not set aside {source.toString()}")
+
+
 def move_partitions(spark: SparkSession, staged: str, root: str) -> None:
     """Move the data files of a partitioned folder into the same partitions of ``root``.
 
@@ -107,13 +115,10 @@ def partition_file_counts(spark: SparkSession, root: str, first=None, last=None)
     from spokewise.sources.dataset import read_partitioned
 
     counts = {}
-    for path in read_partitioned(spark, root).inputFiles():
+    for path in read_partitioned(spark, root, first, last).inputFiles():
         day_dir, hour_dir = path.rsplit("/", 3)[-3:-1]
         if not (day_dir.startswith(f"{PARTITION_DATE}=") and hour_dir.startswith(f"{PARTITION_HOUR}=")):
             continue
-        day = dt.date.fromisoformat(day_dir.split("=", 1)[1])
-        if (first is not None and day < first) or (last is not None and day > last):
-            continue
-        key = (day, int(hour_dir.split("=", 1)[1]))
+        key = (dt.date.fromisoformat(day_dir.split("=", 1)[1]), int(hour_dir.split("=", 1)[1]))
         counts[key] = counts.get(key, 0) + 1
     return sorted((d, h, n) for (d, h), n in counts.items())

@@ -7,9 +7,9 @@ Replacing days relies on Spark's dynamic partition overwrite: each job stages it
 files in a private folder and, only when every task has succeeded, swaps the staged
 hour partitions into place. A failed or killed write therefore leaves the previous
 rows unless it stops within the final swap, and loads of different days can run at the
-same time; running a stopped load again completes it. A replaced day that has no rows any
-more is then overwritten as a whole, which removes its hours. A single hour that the new
-rows no longer fill is overwritten with an empty file.
+same time; running a stopped load again completes it. Hours, or whole days, that the new rows
+no longer fill are then moved out of the dataset into its hidden folder ``_replaced``,
+which readers and table registrations pass over. Delete it when it is no longer wanted.
 
 Merges and compaction take their rows from the dataset itself, so running them again could
 not bring back what a stop within the final swap hides. They keep the new rows aside first
@@ -23,14 +23,12 @@ from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 from spokewise.schema import (
     PARTITION_COLUMNS,
     PARTITION_DATE,
     PARTITION_HOUR,
     STORED_COLUMNS,
-    STORED_DATA_SCHEMA,
     STORED_TRIP_SCHEMA,
 )
 from spokewise.sources import fs
@@ -80,30 +78,19 @@ def _day_predicate(days):
     return F.col(PARTITION_DATE).isin(days)
 
 
-def clear_day(spark: SparkSession, root: str, day: dt.date) -> None:
-    """Overwrite a day with no rows, which removes all its hour partitions."""
-    _prepare_session(spark)
-    schema = T.StructType([*STORED_DATA_SCHEMA.fields, T.StructField(PARTITION_HOUR, T.IntegerType())])
-    (
-        spark.createDataFrame([], schema)
-        .write.mode("overwrite")
-        .option("partitionOverwriteMode", "static")
-        .partitionBy(PARTITION_HOUR)
-        .parquet(f"{root}/{PARTITION_DATE}={day.isoformat()}")
-    )
-
-
 def refuse_stream_output(spark: SparkSession, root: str) -> None:
     """Raise if a stream keeps ``root``: readers would not see files that its log lacks."""
     if fs.exists(spark, f"{root}/_spark_metadata"):
         raise ValueError(f"{root} is written by a stream; load into another folder, or read the stream's rows from there")
 
 
-def clear_hour(spark: SparkSession, root: str, day: dt.date, hour: int) -> None:
-    """Overwrite one hour partition with an empty file, leaving it with no rows."""
-    _prepare_session(spark)
-    path = f"{root}/{PARTITION_DATE}={day.isoformat()}/{PARTITION_HOUR}={hour}"
-    spark.createDataFrame([], STORED_DATA_SCHEMA).coalesce(1).write.mode("overwrite").parquet(path)
+def set_stale_aside(spark: SparkSession, root: str, stale, filled_days) -> None:
+    """Take (day, hour) partitions out of ``root``; days that keep no hour go as one folder."""
+    label = uuid.uuid4().hex
+    day_folder = lambda day: f"{PARTITION_DATE}={day.isoformat()}"
+    folders = {day_folder(d) + (f"/{PARTITION_HOUR}={h}" if d in filled_days else "") for d, h in stale}
+    with ThreadPoolExecutor(max_workers=8) as pool:
+        list(pool.map(lambda folder: fs.set_aside(spark, root, folder, label), sorted(folders)))
 
 
 def publish(rows: DataFrame, root: str, days, whole_days: bool = True, arrange=_distribute) -> None:
@@ -180,8 +167,6 @@ def _replace_days(rows: DataFrame, root: str, days) -> ReplaceResult:
         keep = F.lit(True)
     # Observed after the exchange: adaptive execution drops metrics collected below
     # a shuffle that turns out empty.
-    # Only days that already had a directory can hold hours the new rows leave stale.
-    days_before = set(fs.stored_days(spark, root)) if fs.exists(spark, root) else set()
     observation = Observation(f"replace-{uuid.uuid4().hex}")
     observed = _distribute(rows.where(keep)).observe(
         observation,
@@ -191,16 +176,10 @@ def _replace_days(rows: DataFrame, root: str, days) -> ReplaceResult:
     _overwrite_partitions(observed, root)
     metrics = observation.get
     written = sorted((p[0], p[1]) for p in metrics["parts"])
-    target_days = day_list if day_list is not None else sorted({d for d, _ in written})
-    written_set = set(written)
-    to_check = [d for d in target_days if d in days_before]
-    stale = [p for p in fs.stored_hours(spark, root, to_check) if p not in written_set] if to_check else []
-    written_days = {d for d, _ in written}
-    emptied = [d for d in to_check if d not in written_days]
-    hours = [p for p in stale if p[0] in written_days]
-    with ThreadPoolExecutor(max_workers=8) as pool:
-        list(pool.map(lambda d: clear_day(spark, root, d), emptied))
-        list(pool.map(lambda p: clear_hour(spark, root, p[0], p[1]), hours))
+    filled_days = {d for d, _ in written}
+    present = fs.stored_hours(spark, root, filled_days if day_list is None else day_list)
+    stale = sorted(set(present) - set(written))
+    set_stale_aside(spark, root, stale, filled_days)
     return ReplaceResult(
         written=written,
         cleared=stale,
@@ -223,7 +202,7 @@ def compact_partitions(
     partitions replace the old ones only when the whole job has succeeded. Returns the
     (day, hour) partitions rewritten.
     """
-    from spokewise.sources.dataset import read_partitioned
+    from spokewise.sources.dataset import read_hours
 
     if max_files < 1:
         raise ValueError("max_files must be at least 1")
@@ -234,12 +213,7 @@ def compact_partitions(
     if not crowded:
         return []
     days = sorted({d for d, _ in crowded})
-    chosen = F.struct(F.col(PARTITION_DATE), F.col(PARTITION_HOUR)).isin(
-        [F.struct(F.lit(d), F.lit(h)) for d, h in crowded]
-    )
-    rows = read_partitioned(spark, root, days[0], days[-1]).where(
-        F.col(PARTITION_DATE).isin(days)
-    ).where(chosen)
+    rows = read_hours(spark, root, crowded)
     bucket = F.pmod(F.xxhash64(*STORED_COLUMNS), F.lit(max_files))
     publish(rows, root, days, whole_days=False, arrange=lambda r: r.repartition(*PARTITION_COLUMNS, bucket))
     return crowded

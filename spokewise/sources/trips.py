@@ -44,25 +44,36 @@ def read_declared(
 
     Without a path, the options name the source, as for a database or warehouse table.
     """
-    reader = spark.read.format(fmt).options(**(options or {}))
-    if fmt == "csv":
-        named = {k.lower(): str(v).lower() for k, v in (options or {}).items()}.get("header") == "true"
-        header = reader.load(path).columns if named else declared.fieldNames()
-        missing = [c for c in declared.fieldNames() if c not in header]
-        if missing:
-            raise SchemaMismatch("; ".join(f"missing column {c}" for c in missing))
-        # Values are read by position, so the schema follows the file's own order.
-        fields = [declared[c] if c in declared.fieldNames() else T.StructField(c, T.StringType()) for c in header]
-        df = spark.read.format(fmt).options(**(options or {})).schema(T.StructType(fields)).load(path)
-    elif fmt == "json":
-        # JSON has names but no column types: a missing column cannot be told from nulls.
-        df = reader.schema(declared).load(path)
+    options = options or {}
+    if fmt in ("csv", "json"):
+        df = _read_text(spark, path, declared, fmt, options)
     else:
-        df = reader.load(path)
+        df = spark.read.format(fmt).options(**options).load(path)
         check_schema(df.schema, declared)
     return df.select(*[f.name for f in declared.fields])
 
 
+def _read_text(spark: SparkSession, path: str | None, declared: T.StructType, fmt: str, options) -> DataFrame:
+    """Read CSV or JSON: names are checked at once, values as they are read.
+
+    These formats declare no types, so a value that does not fit its column fails the job
+    that reads it, unless the options set another ``mode``. JSON names come from a pass over
+    the data, which the option ``samplingRatio`` shortens.
+    """
+    given = {k.lower(): str(v).lower() for k, v in options.items()}
+    if fmt == "json" or given.get("header") == "true":
+        names = spark.read.format(fmt).options(**options).load(path).columns
+    else:
+        names = declared.fieldNames()
+    missing = [c for c in declared.fieldNames() if c not in names]
+    if missing:
+        raise SchemaMismatch("; ".join(f"missing column {c}" for c in missing))
+    # CSV values are read by position, so the schema follows the file's own order.
+    fields = [declared[c] if c in declared.fieldNames() else T.StructField(c, T.StringType()) for c in names]
+    strict = options if "mode" in given else {**options, "mode": "FAILFAST"}
+    return spark.read.format(fmt).options(**strict).schema(T.StructType(fields)).load(path)
+
+
 def read_source(spark: SparkSession, path: str | None = None, fmt: str = "parquet", options=None) -> DataFrame:
     """The raw trip source: ten columns, values unchanged, repeats kept."""
     return read_declared(spark, path, RAW_TRIP_SCHEMA, fmt, options)

@@ -4,6 +4,7 @@ import datetime as dt
 import os
 
 import pytest
+from pyspark.sql import functions as F
 
 from edge_rows import EDGE_ROWS, edge_source
 from spokewise.__main__ import main
@@ -43,6 +44,28 @@ def test_cleared_hour_leaves_the_table(spark, workdir):
     catalog.drop_table(spark, "cleared")
 
 
+def test_vanished_hour_has_no_folder_and_no_partition(spark, workdir, monkeypatch):
+    source, root = (os.path.join(workdir, x) for x in ("source", "trips"))
+    L.full_history_load(edge_source(spark), root)
+    edge_source(spark, EDGE_ROWS[1:2]).write.parquet(source)
+    monkeypatch.setattr(spark, "stop", lambda: None)
+    main(["load", "--source", source, "--dataset", root, "--run-date", "2024-01-02", "--table", "vanished"])
+    assert [x for x in os.listdir(f"{root}/partition_date=2024-01-01") if "=" in x] == ["partition_hour=0"]
+    assert {p for p in partitions(spark, "vanished") if "2024-01-01" in p} == {"partition_date=2024-01-01/partition_hour=0"}
+    catalog.drop_table(spark, "vanished")
+
+
+def test_a_load_lists_only_its_own_days(spark, workdir, monkeypatch):
+    root = os.path.join(workdir, "trips")
+    L.full_history_load(edge_source(spark), root)
+    listed, plain = [], fs.matching_paths
+    monkeypatch.setattr(fs, "matching_paths", lambda spark, pattern: listed.append(pattern) or plain(spark, pattern))
+    L.daily_load(edge_source(spark), root, "2024-01-02")
+    assert listed == [f"{root}/partition_date=2024-01-01/partition_hour=*"]
+    folders = read_partitioned(spark, root, DAY, DAY).inputFiles()
+    assert folders and all("partition_date=2024-01-01" in f for f in folders)
+
+
 def test_catch_up_takes_the_last_day_in_utc(spark, workdir, monkeypatch):
     monkeypatch.setenv("TZ", "America/New_York")
     import time
@@ -101,6 +124,22 @@ def test_other_formats_are_checked_too(spark, workdir):
         read_source(spark, workdir + "/short", "csv", {"header": True})
 
 
+def test_text_formats_refuse_missing_columns_and_bad_values(spark, workdir):
+    rows = edge_source(spark, EDGE_ROWS[:3])
+    rows.write.json(workdir + "/json")
+    assert {r.duration_minutes for r in read_source(spark, workdir + "/json", "json").collect()} == {10, 20, 30}
+    rows.drop("bike_type").write.json(workdir + "/short")
+    with pytest.raises(SchemaMismatch, match="missing column bike_type"):
+        read_source(spark, workdir + "/short", "json")
+    bad = rows.withColumn("duration_minutes", F.lit("ten"))
+    bad.write.json(workdir + "/bad-json")
+    bad.write.option("header", True).csv(workdir + "/bad-csv")
+    for fmt in ("json", "csv"):
+        with pytest.raises(Exception, match="MALFORMED"):
+            L.daily_load(read_source(spark, f"{workdir}/bad-{fmt}", fmt, {"header": True}), workdir + "/trips", "2024-01-02")
+        assert read_partitioned(spark, workdir + "/trips").count() == 0
+
+
 def test_report_prints_every_row(spark, workdir, capsys, monkeypatch):
     rows = [(str(i), "Walk Up", "1", "classic", dt.datetime(2024, 1, 1 + i % 31, i % 24), 1, "A", "2", "B", 5) for i in range(80)]
     L.full_history_load(edge_source(spark, rows), workdir + "/trips")

@@ -8,7 +8,7 @@ from edge_rows import edge_source, ts
 from spokewise.plans import loads as L
 from spokewise.plans import revisions as V
 from spokewise.schema import REVISION_SCHEMA
-from spokewise.sources import sinks
+from spokewise.sources import fs, sinks
 from spokewise.sources.dataset import read_partitioned
 from spokewise.streaming import ingest, running
 
@@ -63,7 +63,7 @@ def test_stopped_publication_is_finished_by_the_next_write(spark, workdir, monke
 
     def lose_the_day(rows, root, days):
         for day in days:
-            sinks.clear_day(spark, root, day)
+            fs.set_aside(spark, root, f"partition_date={day}", "lost")
         raise Stopped
 
     with monkeypatch.context() as patched:
