@@ -12,6 +12,7 @@ import itertools
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from spokewise.operators.forecast import LOWER_MEDIAN
 from spokewise.workspace import ensure_checkpoint_dir
 
 
@@ -147,3 +148,29 @@ def station_hops_from_hub(edges: DataFrame) -> DataFrame:
     if hub is None:
         return edges.sparkSession.createDataFrame([], "station_id bigint, hops int")
     return hops_from(edges, hub)
+
+
+def fastest_ride_times(trips: DataFrame) -> DataFrame:
+    """Least riding minutes between every two stations, directly or through others.
+
+    A direct ride takes the lower median of its trips' durations. Each round joins the ways
+    found so far end to end, which doubles the rides a way may have, until none gets faster.
+    """
+    d = F.col("duration_minutes")
+    direct = (
+        trips.where((F.col("start_station_id") != F.col("end_station_id")) & (d > 0))
+        .groupBy("start_station_id", "end_station_id")
+        .agg(F.expr(LOWER_MEDIAN).cast("bigint").alias("minutes"))
+    )
+    ways, before = _cut(direct), None
+    while True:
+        # Pairs are only ever added and times only ever fall, so equal totals mean no change.
+        state = ways.agg(F.count(F.lit(1)), F.sum("minutes")).first()
+        if state == before:
+            return ways
+        first = ways.withColumnsRenamed({"end_station_id": "via", "minutes": "first"})
+        second = ways.withColumnsRenamed({"start_station_id": "via", "minutes": "second"})
+        joined = first.join(second, "via").where(F.col("start_station_id") != F.col("end_station_id"))
+        joined = joined.select("start_station_id", "end_station_id", (F.col("first") + F.col("second")).alias("minutes"))
+        shortest = ways.unionByName(joined).groupBy("start_station_id", "end_station_id").agg(F.min("minutes").alias("minutes"))
+        ways, before = _cut(shortest), state

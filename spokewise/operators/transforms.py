@@ -34,6 +34,19 @@ def day_filter(raw: DataFrame, run_date, offset: int = -1, ts: str = "start_time
     return select_days(raw, day, day, ts)
 
 
+def keep_days(stored: DataFrame, days) -> DataFrame:
+    """Stored rows of the given days.
+
+    Days without gaps are a range. Others join as a table, so that the plan does not grow with
+    their number; it has four bytes for each day named, so it is always small enough to broadcast.
+    """
+    days = sorted(set(days))
+    if days and (days[-1] - days[0]).days == len(days) - 1:
+        return stored.where(F.col(PARTITION_DATE).between(F.lit(days[0]), F.lit(days[-1])))
+    table = stored.sparkSession.createDataFrame([(d,) for d in days], f"{PARTITION_DATE} date")
+    return stored.join(F.broadcast(table), PARTITION_DATE, "left_semi").select(*stored.columns)
+
+
 def normalize_ids(df: DataFrame, columns=TEXT_ID_COLUMNS, bits: int = 32) -> DataFrame:
     """Convert text id columns to BIGINT leniently; bad values become null, rows stay."""
     return df.withColumns({c: lenient_int(c, bits) for c in columns})

@@ -15,7 +15,6 @@ from pyspark.sql import functions as F
 from spokewise.functions.dates import parse_run_date, utc_date
 from spokewise.operators.transforms import select_days, target_day, to_stored
 from spokewise.plans.sql_common import STORED_TRIPS_SQL
-from spokewise.schema import PARTITION_DATE
 from spokewise.sources import fs
 from spokewise.sources.catalog import register_table
 from spokewise.sources.dataset import read_partitioned
@@ -40,10 +39,7 @@ def load_days(source: DataFrame, root: str, days) -> ReplaceResult:
     days = sorted(set(days))
     if not days:
         return ReplaceResult()
-    rows = to_stored(select_days(source, days[0], days[-1]))
-    if (days[-1] - days[0]).days + 1 != len(days):
-        rows = rows.where(F.col(PARTITION_DATE).isin(days))
-    return replace_days(rows, root, days)
+    return replace_days(to_stored(select_days(source, days[0], days[-1])), root, days)
 
 
 def daily_load(source: DataFrame, root: str, run_date=DEFAULT_RUN_DATE, offset: int = DAY_OFFSET) -> ReplaceResult:

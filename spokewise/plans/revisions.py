@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from spokewise.functions.dates import utc_date
 from spokewise.operators import revisions as V
 from spokewise.operators.runs import latest_run_per_day, resolve_run_days
-from spokewise.operators.transforms import to_stored
+from spokewise.operators.transforms import keep_days, to_stored
 from spokewise.plans.loads import full_history_load
 from spokewise.schema import PARTITION_DATE, STORED_COLUMNS, TRIP_COLUMNS
 from spokewise.sources import fs
@@ -66,10 +66,7 @@ def apply_latest_revisions(spark: SparkSession, root: str, window: DataFrame, be
     days = sorted(r[0] for r in delta.select(PARTITION_DATE).distinct().collect())
     if not days:
         return []
-    # The days come as a table of their own, so that the plan does not grow with their number.
-    changed = spark.createDataFrame([(d,) for d in days], f"{PARTITION_DATE} date")
-    new_on_days = new.join(changed, PARTITION_DATE, "left_semi").select(*STORED_COLUMNS)
-    content = _split_by_key(read_days(spark, root, days), ids, "left_anti").unionByName(new_on_days)
+    content = _split_by_key(read_days(spark, root, days), ids, "left_anti").unionByName(keep_days(new, days))
     if before_writing:
         before_writing(days)
     publish(content, root, days)

@@ -66,6 +66,25 @@ LOAD_RUN_SCHEMA = T.StructType(
     ]
 )
 
+ARRIVAL_SCHEMA = T.StructType(
+    [
+        T.StructField("arrival_id", T.LongType()),
+        T.StructField("arrived_at", T.TimestampType()),
+        T.StructField("trip_id", T.LongType()),
+        T.StructField("start_time", T.TimestampType()),
+    ]
+)
+
+STATION_SCHEMA = T.StructType(
+    [
+        T.StructField("station_id", T.LongType()),
+        T.StructField("station_name", T.StringType()),
+        T.StructField("latitude", T.DoubleType()),
+        T.StructField("longitude", T.DoubleType()),
+        T.StructField("docks", T.LongType()),
+    ]
+)
+
 
 def stored_table_ddl():
     """Column list of the stored dataset for CREATE TABLE, partition columns last."""

@@ -24,6 +24,7 @@ from dataclasses import dataclass, field
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
+from spokewise.operators.transforms import keep_days
 from spokewise.schema import (
     PARTITION_COLUMNS,
     PARTITION_DATE,
@@ -70,14 +71,6 @@ def write_partitioned(df: DataFrame, root: str, mode: str = "append") -> None:
     )
 
 
-def _day_predicate(days):
-    days = sorted(set(days))
-    contiguous = days and (days[-1] - days[0]).days == len(days) - 1
-    if contiguous:
-        return F.col(PARTITION_DATE).between(F.lit(days[0]), F.lit(days[-1]))
-    return F.col(PARTITION_DATE).isin(days)
-
-
 def refuse_stream_output(spark: SparkSession, root: str) -> None:
     """Raise if a stream keeps ``root``: readers would not see files that its log lacks."""
     if fs.exists(spark, f"{root}/_spark_metadata"):
@@ -162,13 +155,11 @@ def _replace_days(rows: DataFrame, root: str, days) -> ReplaceResult:
     if day_list is not None:
         if not day_list:
             return ReplaceResult()
-        keep = _day_predicate(day_list)
-    else:
-        keep = F.lit(True)
+        rows = keep_days(rows, day_list)
     # Observed after the exchange: adaptive execution drops metrics collected below
     # a shuffle that turns out empty.
     observation = Observation(f"replace-{uuid.uuid4().hex}")
-    observed = _distribute(rows.where(keep)).observe(
+    observed = _distribute(rows).observe(
         observation,
         F.collect_set(F.struct(*PARTITION_COLUMNS)).alias("parts"),
         F.count(F.lit(1)).alias("kept"),

@@ -10,7 +10,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 
-from spokewise.schema import LOAD_RUN_SCHEMA, RAW_TRIP_SCHEMA, REVISION_SCHEMA
+from spokewise.schema import ARRIVAL_SCHEMA, LOAD_RUN_SCHEMA, RAW_TRIP_SCHEMA, REVISION_SCHEMA, STATION_SCHEMA
 
 
 class SchemaMismatch(ValueError):
@@ -89,6 +89,16 @@ def read_load_runs(spark: SparkSession, path: str, fmt: str = "parquet", options
     return read_declared(spark, path, LOAD_RUN_SCHEMA, fmt, options)
 
 
+def read_arrivals(spark: SparkSession, path: str, fmt: str = "parquet", options=None) -> DataFrame:
+    """When the source published each trip record."""
+    return read_declared(spark, path, ARRIVAL_SCHEMA, fmt, options)
+
+
+def read_stations(spark: SparkSession, path: str, fmt: str = "parquet", options=None) -> DataFrame:
+    """The operator's station list, one row per station."""
+    return read_declared(spark, path, STATION_SCHEMA, fmt, options)
+
+
 def table_path(tables_dir: str, name: str) -> str:
     """Path of table ``name`` stored as ``<tables_dir>/<name>.parquet``."""
     return os.path.join(tables_dir, f"{name}.parquet")

@@ -14,7 +14,7 @@ from spokewise.plans.reports import BUSIEST_HOUR_SQL, TRIPS_PER_DAY_SQL
 from spokewise.plans.sql_common import STORED_TRIPS_SQL
 from spokewise.sources.dataset import read_partitioned
 from spokewise.sources.trips import read_source, table_path
-from spokewise.streaming import ingest, running
+from spokewise.streaming import ingest, running, stock
 from spokewise.workspace import new_run_folder
 
 
@@ -71,6 +71,12 @@ def streaming_busiest_hour_job(spark: SparkSession, tables_dir: str) -> DataFram
     return running.busiest_hour_now(spark, out)
 
 
+def streaming_station_stock_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Bikes standing at each station once the whole trip stream has been read."""
+    out = _changelog_job(spark, tables_dir, "stream-stock", stock.latest_trip_updates, ["bike_id"])
+    return stock.station_stock_now(spark, out)
+
+
 def streaming_revision_merge_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Full history load, then the revision stream merged into it; the dataset read back."""
     run = new_run_folder(spark, "stream-merge")
@@ -96,6 +102,17 @@ SELECT start_station_id, start_station_name, end_station_id, end_station_name,
        COUNT(trip_id) AS trip_route_count
 FROM stored GROUP BY start_station_id, start_station_name, end_station_id, end_station_name"""
 
+STREAMING_STATION_STOCK_SQL = f"""WITH stored AS ({STORED_TRIPS_SQL}),
+latest AS (
+  SELECT * FROM stored WHERE bike_id IS NOT NULL
+  QUALIFY row_number() OVER (
+    PARTITION BY bike_id ORDER BY start_time DESC, trip_id DESC NULLS LAST,
+                 end_station_id DESC NULLS LAST, duration_minutes DESC NULLS LAST) = 1)
+SELECT end_station_id AS station_id, COUNT(*) AS bikes FROM latest
+WHERE end_station_id IS NOT NULL
+  AND start_time + to_minutes(greatest(COALESCE(duration_minutes, 0), 0)) <= (SELECT MAX(start_time) FROM stored)
+GROUP BY end_station_id"""
+
 STREAMING_REVISION_MERGE_SQL = (
     f"WITH {snapshot_ctes('latest', '9999-12-31 00:00:00+00')}\n{_stored_from('latest')}"
 )
