@@ -5,8 +5,10 @@ CRC-32 gives. Buckets that are more common in the target than in the corpus gain
 document weighs the sum of its features' gains, and the highest weights, disturbed by
 seeded Gumbel noise, are a draw without replacement.
 
-Distinct features of a batch are laid out by equal length as rows of a byte matrix, whose
-columns update all CRCs of that length at once; the buckets are then scattered back to where the features occur.
+The distinct features of a piece of text are worked on together. Those of equal length
+form a byte matrix, and one step updates all their CRCs by a byte each; a longer feature
+goes on from the CRC of its first words. Buckets are then scattered back to where the
+features occur.
 
 Defined results: words are runs of letters, digits and characters beyond ASCII, with A-Z
 lower-cased; null and empty texts have no features, weigh 0 and are never drawn; of
@@ -28,7 +30,7 @@ from spokewise.llm.words import in_pieces
 
 BUCKETS = 10_000
 RUN = 3
-# Features longer than this are so rare that a matrix column would hold a single byte or two.
+# Longer words are so rare that a step would update only one or two CRCs.
 MATRIX_BYTES = 512
 
 _FOLD = np.arange(256, dtype=np.uint8)
@@ -48,30 +50,62 @@ def _crc_table() -> np.ndarray:
 _TABLE = _crc_table()
 
 
-def crc_by_length(data: np.ndarray, starts: np.ndarray, lengths: np.ndarray) -> np.ndarray:
-    """CRC-32 of data[start : start + length] for every start and its length."""
-    crcs = np.zeros(len(starts), dtype=np.uint32)
-    by_length = np.argsort(lengths, kind="stable")
-    groups = np.flatnonzero(np.diff(lengths[by_length], prepend=-1))
-    for group in np.split(by_length, groups[1:]):
-        if not len(group):
-            continue
-        length = int(lengths[group[0]])
-        if length > MATRIX_BYTES:
-            for i in group:
-                crcs[i] = zlib.crc32(data[starts[i] : starts[i] + length])
-            continue
-        # One row for each byte position, so that every step reads adjacent memory.
-        matrix = data[starts[group] + np.arange(length)[:, None]]
-        crc = np.full(len(group), 0xFFFFFFFF, dtype=np.uint32)
-        for column in matrix:
-            crc = _TABLE[(crc & 0xFF) ^ column] ^ (crc >> 8)
-        crcs[group] = ~crc
-    return crcs
+class CrcMatrices:
+    """Words by length: ``matrices[n]`` has a column for each word of n bytes, its bytes one below the other."""
+
+    def __init__(self, words: pa.Array):
+        offsets = np.frombuffer(words.buffers()[1], dtype=np.int64)[: len(words) + 1]
+        data = np.frombuffer(words.buffers()[2] or b"", dtype=np.uint8)
+        self.data, self.starts, self.lengths = data, offsets[:-1], np.diff(offsets)
+        self.matrices, self.column = {}, np.zeros(len(words), dtype=np.int64)
+        for length, group in _groups(self.lengths):
+            if length <= MATRIX_BYTES:
+                self.column[group] = np.arange(len(group))
+                self.matrices[length] = data[self.starts[group] + np.arange(length)[:, None]]
+
+    def append(self, crcs: np.ndarray, words: np.ndarray) -> np.ndarray:
+        """CRC-32 of features that are longer by a word, all features that gain equally many bytes at once."""
+        longer = np.empty(len(crcs), dtype=np.uint32)
+        for length, group in _groups(self.lengths[words]):
+            if length > MATRIX_BYTES:
+                for i in group:
+                    start = self.starts[words[i]]
+                    longer[i] = zlib.crc32(self.data[start : start + length], int(crcs[i]))
+                continue
+            columns, state = self.column[words[group]], ~crcs[group]
+            for row in self.matrices[length]:
+                state = _TABLE[(state ^ row[columns]) & 0xFF] ^ (state >> 8)
+            longer[group] = ~state
+        return longer
+
+
+def _groups(lengths: np.ndarray):
+    """Each length with the places that have it."""
+    if not len(lengths):
+        return
+    short = np.minimum(lengths, 0xFFFF).astype(np.uint16)
+    # 16-bit numbers are sorted by radix; the few words beyond them are told apart afterwards.
+    order = np.argsort(short, kind="stable")
+    borders = np.flatnonzero(np.diff(short[order])) + 1
+    for group in np.split(order, borders):
+        if short[group[0]] < 0xFFFF:
+            yield int(short[group[0]]), group
+        else:
+            yield from ((int(n), group[lengths[group] == n]) for n in np.unique(lengths[group]))
+
+
+def _distinct(keys) -> tuple[np.ndarray, pa.Array]:
+    """The place of each key among the distinct ones, and those."""
+    found = pc.dictionary_encode(keys)
+    return found.indices.to_numpy(zero_copy_only=False).astype(np.int64), found.dictionary
 
 
 class Features:
-    """The features of some texts: ``bucket`` and ``document`` of each occurrence, and words per document."""
+    """The features of some texts.
+
+    ``runs`` has, for one, two and three words, the distinct features' buckets, and each
+    occurrence's feature and document. ``words`` counts each document's words.
+    """
 
     def __init__(self, texts: pa.Array):
         texts = texts.cast(pa.large_string()).fill_null("")
@@ -80,48 +114,44 @@ class Features:
         data = _FOLD[np.frombuffer(raw, dtype=np.uint8)[offsets[0] : offsets[-1]]] if raw else np.zeros(0, np.uint8)
         offsets = offsets - offsets[0]
 
-        # Keep word bytes and one space after each word; text ends also end words.
+        # A word begins where the byte before is no part of it, or belongs to the text before.
         inside = _IN_WORD[data]
-        last = inside.copy()
-        last[:-1] &= ~inside[1:]
-        cuts = offsets[1:-1]
-        cuts = cuts[(cuts > 0) & (cuts < len(data))]
-        last[cuts - 1] |= inside[cuts - 1]
-        ends = np.flatnonzero(last) + 1
-        kept_before = np.concatenate([[0], np.cumsum(inside)])
-        word_ends = kept_before[ends] + np.arange(len(ends))
-        word_starts = np.concatenate([[0], word_ends[:-1] + 1])[: len(ends)]
-        joined = np.full(len(ends) + kept_before[-1], 0x20, dtype=np.uint8)
-        places = np.flatnonzero(inside)
-        joined[np.arange(len(places)) + np.searchsorted(ends, places, side="right")] = data[places]
-
-        first = np.searchsorted(ends, offsets, side="right")
-        first[0] = 0
-        self.words = np.diff(first)
+        begins = inside.copy()
+        begins[1:] &= ~inside[:-1]
+        inner = offsets[:-1][offsets[:-1] < len(data)]
+        begins[inner] = inside[inner]
+        starts = np.flatnonzero(begins)
+        self.words = np.diff(np.searchsorted(starts, offsets))
         owner = np.repeat(np.arange(len(texts)), self.words)
-        numbers = self._word_numbers(joined, word_starts, word_ends)
-        buckets, documents = [], []
-        keys, base = numbers, int(numbers.max(initial=0)) + 1
-        for n in range(1, RUN + 1):
-            if n > 1:
-                # Exact while the distinct words of a piece stay below 2**21.
-                keys = keys[:-1] * base + numbers[n - 1 :]
-            whole = owner[: len(keys)] == owner[n - 1 :]
-            at = np.flatnonzero(whole)
-            _, shown, back = np.unique(keys[at], return_index=True, return_inverse=True)
-            shown = at[shown]
-            crcs = crc_by_length(joined, word_starts[shown], word_ends[shown + n - 1] - word_starts[shown])
-            buckets.append((crcs % BUCKETS).astype(np.int64)[back])
-            documents.append(owner[at])
-        self.bucket, self.document = np.concatenate(buckets), np.concatenate(documents)
-
-    @staticmethod
-    def _word_numbers(joined, starts, ends) -> np.ndarray:
-        """A number for each word, the same for equal words only."""
-        offsets = pa.py_buffer(np.append(starts, len(joined)).astype(np.int64))
-        words = pa.Array.from_buffers(pa.large_binary(), len(starts), [None, offsets, pa.py_buffer(joined)])
-        # Every word but the last of all is followed by its space, which tells no words apart.
-        return pc.dictionary_encode(words).indices.to_numpy(zero_copy_only=False).astype(np.int64)
+        kept = data[inside]
+        borders = np.append(np.flatnonzero(begins[inside]), len(kept)).astype(np.int64)
+        joined = pa.Array.from_buffers(pa.large_binary(), len(starts), [None, pa.py_buffer(borders), pa.py_buffer(kept)])
+
+        numbers, distinct = _distinct(joined)
+        matrices = CrcMatrices(distinct)
+        crcs = matrices.append(np.zeros(len(distinct), dtype=np.uint32), np.arange(len(distinct)))
+        space = np.full(1, 0x20, dtype=np.uint8)
+        feature, self.runs = numbers, [((crcs % BUCKETS).astype(np.int64), numbers, owner)]
+        for n in range(2, RUN + 1):
+            # A feature is the one before, which ends a word earlier, and its last word.
+            feature, pairs = _distinct(pa.array(feature[:-1] * max(1, len(distinct)) + numbers[n - 1 :]))
+            before, last = np.divmod(pairs.to_numpy(), max(1, len(distinct)))
+            state = ~crcs[before]
+            crcs = matrices.append(~(_TABLE[(state ^ space) & 0xFF] ^ (state >> 8)), last)
+            whole = owner[: len(feature)] == owner[n - 1 :]
+            self.runs.append(((crcs % BUCKETS).astype(np.int64), feature[whole], owner[: len(feature)][whole]))
+
+    def counts(self) -> np.ndarray:
+        """Occurrences by bucket."""
+        return sum(
+            np.bincount(buckets, np.bincount(feature, minlength=len(buckets)), BUCKETS) for buckets, feature, _ in self.runs
+        ).astype(np.int64)
+
+    def weights(self, gains: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Features and summed gains by document."""
+        size = len(self.words)
+        total = sum(np.bincount(owner, gains[buckets][feature], size) for buckets, feature, owner in self.runs)
+        return sum(np.bincount(owner, minlength=size) for _, _, owner in self.runs), total.astype(np.int64)
 
 
 def bucket_counts(docs: DataFrame) -> DataFrame:
@@ -132,7 +162,7 @@ def bucket_counts(docs: DataFrame) -> DataFrame:
         total = np.zeros(BUCKETS, dtype=np.int64)
         for batch in batches:
             for _, texts in in_pieces(batch.column(0)):
-                total += np.bincount(Features(texts).bucket, minlength=BUCKETS)
+                total += Features(texts).counts()
         seen = np.flatnonzero(total)
         yield pa.record_batch({"bucket": seen, "n": total[seen]})
 
@@ -160,9 +190,7 @@ def weigh(docs: DataFrame, gains: np.ndarray) -> DataFrame:
         parts = [np.zeros((0, 3), dtype=np.int64)]
         for _, piece in in_pieces(pa.array(texts, pa.large_string(), from_pandas=True)):
             found = Features(piece)
-            count = np.bincount(found.document, minlength=len(piece))
-            weight = np.bincount(found.document, gains[found.bucket], len(piece))
-            parts.append(np.column_stack([found.words, count, weight.astype(np.int64)]))
+            parts.append(np.column_stack([found.words, *found.weights(gains)]))
         return pd.DataFrame(np.concatenate(parts), columns=["n_words", "n_features", "weight"])
 
     limit_batches(docs.sparkSession)
