@@ -79,11 +79,8 @@ class CoverTree:
                 if leaf[node]:
                     continue
                 start, stop = first[node], last[node]
-                own = order[start:stop]
+                own = order[start:stop].copy()
                 centres, owner = _cover(points[own], radius[node] / 2)
-                if len(centres) == 1:
-                    leaf[node] = True
-                    continue
                 order[start:stop] = own[np.argsort(owner, kind="stable")]
                 ends = start + np.cumsum(np.bincount(owner, minlength=len(centres)))
                 for i, end in enumerate(ends):
