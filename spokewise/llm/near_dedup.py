@@ -5,8 +5,9 @@ carries how often it occurred before. Each of several random orders picks a text
 shingles; a sketch is those few in the order they have in the text. Texts that share most
 shingles in the same order share a sketch with near certainty, and texts that share any
 sketch are candidates. A candidate pair counts if aligning the two sequences, within the band
-that the threshold allows, matches enough: matched shingles over all shingles of both, as in
-a Jaccard similarity, at 0.8 or more.
+that the threshold allows, matches enough: matched words over all words of both, as in
+a Jaccard similarity, at 0.8 or more, and if the two have enough shingles in common at all.
+Copies with one word in twenty changed are well above both.
 
 Groups are found without comparing everything with everything:
 
@@ -35,16 +36,19 @@ from pyspark.sql import functions as F
 
 from spokewise.llm.components import connected
 from spokewise.llm.repeats import text_key
-from spokewise.llm.stored import limit_batches, stored
+from spokewise.llm.stored import limit_batches, releasing, stored
 from spokewise.llm.words import Words, in_pieces, mix
 
 SHINGLE_WORDS = 5
 SIMILARITY = 0.8
+# Near texts also have this share of the shorter one's shingles in common, in any order.
+LEAST_COMMON = 0.4
 SKETCHES = 16
 # Shingles that a sketch puts in order.
 SAMPLED = 3
-# Of the 48 sampled shingles, texts at the threshold share about 40; fewer than this rules a pair out.
-LEAST_SHARED = 24
+# Of the 48 sampled shingles, copies with one word in twenty changed share about 30; fewer than this rules
+# a pair out when a sketch's texts are first linked.
+LEAST_SHARED = 18
 # Texts of one sketch that are linked at once.
 BLOCK = 500
 # Texts of one sketch, and their characters, that meet another such block as a whole.
@@ -101,6 +105,7 @@ class Shingles:
         return buckets, sampled.reshape(len(counts), -1)
 
 
+@releasing
 def _sketch_rows(batches):
     for batch in batches:
         for start, texts in in_pieces(batch.column("text")):
@@ -141,11 +146,15 @@ def _best_links(sampled: np.ndarray):
     return links, tree
 
 
+@releasing
 def _links(batches):
     """Candidate pairs from rows (bucket, part, key, sampled) that come sorted by the first two."""
 
     def pairs(rows: list[tuple]) -> tuple[list[tuple[bytes, bytes]], list[tuple]]:
         links, tree = _best_links(np.frombuffer(b"".join(r[1] for r in rows), np.uint32).reshape(len(rows), -1))
+        if len(rows) == 2:
+            # No other step looks at two texts that are alone in a sketch.
+            links = [(0, 1)]
         return [(rows[a][0], rows[b][0]) for a, b in links], [rows[i] for i in np.unique(tree)]
 
     place, held = None, []
@@ -172,30 +181,50 @@ def _pairs_batch(pairs):
 
 
 def aligned_similarity(one: np.ndarray, other: np.ndarray, least: float = SIMILARITY) -> float:
-    """Matched over all shingles of two labelled sequences, aligned within the threshold's band.
+    """Matched over all words of two texts, given as labelled shingles, aligned within the threshold's band.
 
     Labelled shingles are unique in a text, so the best alignment is the longest increasing
-    run of matched places. Places further apart than the band would leave too much unmatched.
+    run of matched places, and the words that it covers are matched. A changed word thus counts once, not
+    once for each of its shingles. Places further apart than the band would leave too much unmatched.
     """
-    total = len(one) + len(other)
-    if not total:
-        return 1.0
+    if not len(one) or not len(other):
+        return float(len(one) == len(other))
+    # Texts shorter than a shingle are one shingle, which matches as a whole.
+    total = len(one) + len(other) + 2 * (SHINGLE_WORDS - 1)
     _, at, to = np.intersect1d(one, other, assume_unique=True, return_indices=True)
+    if len(at) < LEAST_COMMON * min(len(one), len(other)):
+        return 0.0
     order = np.argsort(at)
     at, to = at[order], to[order]
-    band = total * (1 - least) / (1 + least)
-    to = to[np.abs(at - to) <= band]
-    if (np.diff(to) > 0).all():
-        matched = len(to)
-    else:
-        ends: list[int] = []
-        for place in to.tolist():
-            spot = bisect_left(ends, place)
-            ends[spot : spot + 1] = [place]
-        matched = len(ends)
+    near = np.abs(at - to) <= total * (1 - least) / (1 + least)
+    at, to = at[near], to[near]
+    if (np.diff(to) < 0).any():
+        run = _longest_run(to.tolist())
+        at, to = at[run], to[run]
+    matched = min(_covered(at), _covered(to))
     return matched / (total - matched)
 
 
+def _covered(places: np.ndarray) -> int:
+    """Words in any of the shingles that begin at these places, which are sorted."""
+    return int(np.minimum(np.diff(places), SHINGLE_WORDS).sum()) + SHINGLE_WORDS if len(places) else 0
+
+
+def _longest_run(values: list[int]) -> list[int]:
+    """Positions of a longest increasing run of different values."""
+    ends, last, before = [], [], []
+    for position, value in enumerate(values):
+        spot = bisect_left(ends, value)
+        before.append(last[spot - 1] if spot else -1)
+        ends[spot : spot + 1], last[spot : spot + 1] = [value], [position]
+    run, at = [], last[-1]
+    while at >= 0:
+        run.append(at)
+        at = before[at]
+    return run[::-1]
+
+
+@releasing
 def _verify(batches):
     for batch in batches:
         good = []
@@ -242,8 +271,7 @@ def _joining(rows: list[tuple], one: int, other: int) -> list[tuple[bytes, bytes
     these, those = np.flatnonzero(block == one), np.flatnonzero(block == other)
     common, links = _common(hashes, these, those), []
     for a, shared in zip(these, common):
-        # An alignment matches no more than what is in common.
-        enough = shared * (1 + SIMILARITY) >= SIMILARITY * (sizes[a] + sizes[those]) - 0.01
+        enough = shared >= LEAST_COMMON * np.minimum(sizes[a], sizes[those])
         near = those[enough & ((those > a) | (one != other))]
         while len(near := near[group[near] != group[a]]):
             b, near = near[0], near[1:]
@@ -253,6 +281,7 @@ def _joining(rows: list[tuple], one: int, other: int) -> list[tuple[bytes, bytes
     return links
 
 
+@releasing
 def _compare(batches):
     """Near pairs between groups, from rows that come sorted by bucket and the two blocks that meet."""
     place, held = None, []

@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 
 from spokewise.llm.mixing import source_key
 from spokewise.llm.running import spread_order
-from spokewise.llm.stored import limit_batches, stored
+from spokewise.llm.stored import limit_batches, releasing, stored
 from spokewise.llm.tokens import encoder
 from spokewise.llm.words import in_pieces
 
@@ -34,6 +34,7 @@ PIECE_SCHEMA = "doc_id bigint, start bigint, length bigint, doc_tokens bigint, s
 
 
 def _tokenize(folder: str | None):
+    @releasing
     def run(batches):
         for batch in batches:
             for start, texts in in_pieces(batch.column("text"), 1 << 20):

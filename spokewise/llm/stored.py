@@ -1,5 +1,10 @@
 """Settings and storage for jobs that pass large texts through Python workers."""
 
+import ctypes
+import gc
+from functools import wraps
+
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 
 from spokewise.workspace import new_run_folder
@@ -21,3 +26,23 @@ def limit_batches(spark: SparkSession, size: str = "8m") -> None:
     Without it a batch has 10,000 rows of any length, and each worker holds several copies.
     """
     spark.conf.set("spark.sql.execution.arrow.maxBytesPerBatch", size)
+
+
+def releasing(run):
+    """Have a function over batches return its freed memory to the system when its task ends.
+
+    Spark keeps Python workers for later stages, and otherwise they keep what the task needed at most.
+    """
+
+    @wraps(run)
+    def wrapped(batches):
+        try:
+            yield from run(batches)
+        finally:
+            gc.collect()
+            pa.default_memory_pool().release_unused()
+            trim = getattr(ctypes.CDLL(None), "malloc_trim", None)
+            if trim:
+                trim(0)
+
+    return wrapped

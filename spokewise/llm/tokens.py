@@ -22,7 +22,7 @@ PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?
 # White space beyond ASCII could join with a space next to it; texts that have any are encoded whole.
 OTHER_SPACE = re.compile("[\x1c-\x1f\x85\xa0  -     　]")
 # Distinct units that a process remembers before it starts afresh.
-REMEMBERED = 400_000
+REMEMBERED = 100_000
 
 
 class Encoder:

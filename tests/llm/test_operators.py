@@ -298,32 +298,47 @@ def test_one_of_each_group_without_unique_ids(spark):
     assert sorted(r.text for r in kept) == sorted(texts) and 8 not in {r.doc_id for r in kept}
 
 
-def test_near_pairs_in_a_crowd_of_similar_texts(spark):
-    # Made-up pages of one template: each is near its own copy (about 0.83), and all others are below the threshold.
+def test_copies_with_one_word_in_twenty_changed_are_found(spark):
+    # Made-up copies, and pages that share half of their words as a template.
+    pick, template, rows = random.Random(6), prose(5, 100), []
+    for i in range(150):
+        words = prose(1000 + i, pick.randint(80, 400)).split(" ")
+        copy = list(words)
+        for at in pick.sample(range(len(copy)), len(copy) // 20):
+            copy[at] = f"new{at}"
+        rows += [(3 * i, " ".join(words)), (3 * i + 1, " ".join(copy)), (3 * i + 2, f"{template} {prose(5000 + i, 100)}")]
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    group = {r.doc_id: (r.group_id, r.group_size) for r in near_dedup.group_documents(docs).collect()}
+    assert sum(group[3 * i] == group[3 * i + 1] for i in range(150)) >= 0.95 * 150
+    assert all(size == 1 for i, (_, size) in group.items() if i % 3 == 2)
+
+
+def test_near_pairs_in_a_crowd_of_similar_texts(spark, monkeypatch):
+    # Made-up pages of one template: each is near its own copy, and all others are below the threshold.
+    monkeypatch.setattr(near_dedup, "BLOCK", 50)
     pick, words = random.Random(8), prose(7, 300).split(" ")
     rows = []
-    for i in range(700):
+    for i in range(150):
         page = list(words)
         for copy in (0, 1):
-            for at in pick.sample(range(5, 295), 5):
+            for at in pick.sample(range(5, 295), 6 if copy else 22):
                 page[at] = f"own{i}x{copy}x{at}"
             rows.append((2 * i + copy, " ".join(page)))
     docs = spark.createDataFrame(rows, "doc_id long, text string")
     hashes = near_dedup.Shingles(pa.array([text for _, text in rows]))
     hashes = [hashes.hashes[a:b] for a, b in zip(hashes.first, hashes.first[1:])]
     every = np.arange(len(rows))
-    sizes, common = np.array([len(h) for h in hashes]), near_dedup._common(hashes, every, every)
+    common = near_dedup._common(hashes, every, every)
     assert common[3, 8] == len(np.intersect1d(hashes[3], hashes[8]))
-    total = sizes[:, None] + sizes
     root = every.copy()
-    for a, b in np.argwhere(np.triu(common / (total - common) >= near_dedup.SIMILARITY - 1e-6, 1)):
+    for a, b in np.argwhere(np.triu(np.ones_like(common), 1)):
         if near_dedup.aligned_similarity(hashes[a], hashes[b]) >= near_dedup.SIMILARITY:
             root[root == root[b]] = root[a]
     want = {frozenset(np.flatnonzero(root == r).tolist()) for r in root}
     got = collections.defaultdict(set)
     for r in near_dedup.group_documents(docs).collect():
         got[r.group_id].add(r.doc_id)
-    assert len(want) > 400 and {frozenset(g) for g in got.values()} == want
+    assert len(want) > 100 and {frozenset(g) for g in got.values()} == want
 
 
 def test_blocks_of_a_crowd_all_meet(docs, monkeypatch):
@@ -337,4 +352,6 @@ def test_alignment_is_sensitive_to_order():
     one = np.arange(1, 101, dtype=np.uint64)
     assert near_dedup.aligned_similarity(one, one) == 1
     assert near_dedup.aligned_similarity(one, one[::-1].copy()) < 0.1
-    assert near_dedup.aligned_similarity(one, one[10:]) == 0.9
+    assert near_dedup.aligned_similarity(one, one[10:]) == 94 / 104
+    moved = np.concatenate([one[50:], one[:50]])
+    assert near_dedup.aligned_similarity(one, moved) < 0.5
