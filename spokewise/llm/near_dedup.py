@@ -242,6 +242,33 @@ def _aligned(pairs: DataFrame, texts: DataFrame) -> DataFrame:
     return with_texts.mapInArrow(_verify, "a binary, b binary, near boolean")
 
 
+class Coverage:
+    """How many words of one text could at most match in others: those in any common shingle."""
+
+    def __init__(self, hashes: list[np.ndarray]):
+        self.sizes = np.array([len(h) for h in hashes])
+        self.first = np.cumsum(self.sizes) - self.sizes
+        _, self.column = np.unique(np.concatenate(hashes), return_inverse=True)
+        self.place = np.full(int(self.column.max(initial=-1)) + 1, -1)
+
+    def bound(self, a: int, others: np.ndarray) -> np.ndarray:
+        """The highest similarity that an alignment of text a with each of the others could give."""
+        own = self.column[self.first[a] : self.first[a] + self.sizes[a]]
+        self.place[own] = np.arange(len(own))
+        sizes = self.sizes[others]
+        ends = np.cumsum(sizes)
+        at = self.place[self.column[np.repeat(self.first[others] - ends + sizes, sizes) + np.arange(ends[-1])]]
+        self.place[own] = -1
+        text = np.repeat(np.arange(len(others)), sizes)
+        common = np.zeros((len(others), len(own) + SHINGLE_WORDS - 1), bool)
+        common[text[at >= 0], at[at >= 0]] = True
+        covered = common.copy()
+        for shift in range(1, SHINGLE_WORDS):
+            covered[:, shift:] |= common[:, :-shift]
+        matched = np.minimum(covered.sum(1), sizes + SHINGLE_WORDS - 1)
+        return matched / (len(own) + sizes + 2 * (SHINGLE_WORDS - 1) - matched)
+
+
 def _common(hashes: list[np.ndarray], one: np.ndarray, other: np.ndarray) -> np.ndarray:
     """How many labelled shingles each text of one choice has in common with each of another."""
     _, column, found = np.unique(np.concatenate(hashes), return_inverse=True, return_counts=True)
@@ -269,10 +296,14 @@ def _joining(rows: list[tuple], one: int, other: int) -> list[tuple[bytes, bytes
     block, hashes = np.array([r[2] for r in rows]), [r[3] for r in rows]
     sizes = np.array([len(h) for h in hashes])
     these, those = np.flatnonzero(block == one), np.flatnonzero(block == other)
-    common, links = _common(hashes, these, those), []
+    common, links, coverage = _common(hashes, these, those), [], Coverage(hashes)
     for a, shared in zip(these, common):
         enough = shared >= LEAST_COMMON * np.minimum(sizes[a], sizes[those])
-        near = those[enough & ((those > a) | (one != other))]
+        # Texts of too different lengths cannot be near.
+        enough &= np.abs(sizes[a] - sizes[those]) <= (1 - SIMILARITY) * (np.maximum(sizes[a], sizes[those]) + SHINGLE_WORDS)
+        near = those[enough & ((those > a) | (one != other)) & (group[those] != group[a])]
+        if len(near):
+            near = near[coverage.bound(a, near) >= SIMILARITY - 1e-9]
         while len(near := near[group[near] != group[a]]):
             b, near = near[0], near[1:]
             if aligned_similarity(hashes[a], hashes[b]) >= SIMILARITY:
