@@ -29,9 +29,10 @@ def _overall(trips: DataFrame):
     return trips.agg(F.expr(LOWER_MEDIAN).cast("double").alias("m"), F.count(F.lit(1)).alias("n")).first()
 
 
-def _predicted(train: DataFrame, test: DataFrame, middle: float) -> DataFrame:
-    """Test rows with a prediction by each grouping, drawn towards the overall median by small groups."""
-    for name, keys in GROUPINGS.items():
+def _predicted(train: DataFrame, test: DataFrame, middle: float, names) -> DataFrame:
+    """Test rows with a prediction by each named grouping, drawn towards the overall median by small groups."""
+    for name in names:
+        keys = GROUPINGS[name]
         own = train.groupBy(*keys).agg(F.expr(LOWER_MEDIAN).alias("_m"), F.count(F.lit(1)).alias("_n"))
         drawn = (F.col("_m") * F.col("_n") + F.lit(middle * PRIOR_TRIPS)) / (F.col("_n") + PRIOR_TRIPS)
         own = own.select(*(F.col(k).alias(f"_{i}") for i, k in enumerate(keys)), drawn.alias(name))
@@ -41,10 +42,10 @@ def _predicted(train: DataFrame, test: DataFrame, middle: float) -> DataFrame:
     return test
 
 
-def _errors(scored: DataFrame, middle: float):
+def _errors(scored: DataFrame, middle: float, names):
     miss = lambda guess: F.avg(F.abs(F.col("duration_minutes") - guess))
     return scored.agg(
-        F.count(F.lit(1)).alias("n"), miss(F.lit(middle)).alias("median"), *(miss(F.col(g)).alias(g) for g in GROUPINGS)
+        F.count(F.lit(1)).alias("n"), miss(F.lit(middle)).alias("median"), *(miss(F.col(g)).alias(g) for g in names)
     ).first()
 
 
@@ -67,10 +68,13 @@ def duration_model(trips: DataFrame, cutoff: dt.date = dt.date(2024, 5, 1), held
 
     overall, first = _overall(train), _overall(early)
     middle = overall["m"] or 0.0
-    tried = _errors(_predicted(early, late, first["m"] or 0.0), first["m"] or 0.0)
+    guess = first["m"] or 0.0
+    tried = _errors(_predicted(early, late, guess, GROUPINGS), guess, GROUPINGS)
     best = min(GROUPINGS, key=lambda g: tried[g] if tried[g] is not None else float("inf"))
     clear = tried["median"] is not None and tried[best] < tried["median"] * (1 - LEAST_GAIN)
-    found = _errors(_predicted(train, test, middle), middle)
+    # Only the choice is scored on the test days, so nothing joins if the median is it.
+    chosen = [best] if clear else []
+    found = _errors(_predicted(train, test, middle, chosen), middle, chosen)
     return trips.sparkSession.createDataFrame(
         [(overall["n"], found["n"], found[best] if clear else found["median"], found["median"])],
         "train_rows bigint, test_rows bigint, mae double, baseline_mae double",
