@@ -6,7 +6,6 @@ log computes, for every day any valid run loaded, that day's rows as of the last
 run that loaded it, and writes all of them in one job.
 """
 
-import datetime as dt
 import logging
 
 from pyspark.sql import DataFrame, SparkSession
