@@ -16,6 +16,7 @@ from spokewise.llm import hard_negatives, main_text, resampling
 from spokewise.llm.block_labeller import BlockLabeller
 from spokewise.llm.cover_tree import CoverTree
 from spokewise.llm.page_blocks import page_blocks
+from spokewise.llm.stored import every_pair, stored
 from tests.llm.test_operators import made_up_documents, prose
 
 VECTORS = "id bigint, label bigint, vector array<double>, source string, score int"
@@ -54,6 +55,14 @@ def test_negatives_match_plain_search_over_several_shards(spark, monkeypatch):
     assert hard_negatives.mine(spark.createDataFrame([], VECTORS), F.lit(True)).count() == 0
 
 
+def test_pairs_are_neither_shuffled_nor_broadcast(spark):
+    left, right = (stored(spark.range(n).withColumnRenamed("id", name), name) for n, name in ((30, "a"), (40, "b")))
+    pairs = every_pair(left, right)
+    plan = pairs._jdf.queryExecution().executedPlan().toString()
+    assert "CartesianProduct" in plan and "Exchange" not in plan
+    assert pairs.distinct().count() == 1200
+
+
 def test_tree_skips_clusters_that_cannot_matter():
     pick = np.random.default_rng(2)
     vectors = np.repeat(pick.standard_normal((40, 16)) * 100, 50, axis=0) + pick.standard_normal((2000, 16))
