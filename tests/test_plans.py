@@ -3,7 +3,7 @@
 import pytest
 
 from spokewise.operators.transforms import day_filter
-from spokewise.plans import analytics, quality, reports, revisions
+from spokewise.plans import analytics, quality, reports, revisions, upkeep
 from spokewise.sources.trips import read_source, table_path
 
 
@@ -46,3 +46,9 @@ def test_ranked_reports_limit_groups_before_single_partition(spark, sf0001):
 def test_no_python_evaluation(spark, sf0001, job):
     text = plan(job(spark, sf0001))
     assert "EvalPython" not in text and "PythonUDF" not in text
+
+
+def test_repairs_shuffle_hashes_and_not_whole_rows(spark, sf0001):
+    trips = reports.source_trips(spark, sf0001)
+    shuffles = [line for line in plan(upkeep.day_differences(trips, trips)).split("\n") if "hashpartitioning" in line]
+    assert shuffles and not any("start_station_name" in line for line in shuffles)
