@@ -52,3 +52,15 @@ def test_repairs_shuffle_hashes_and_not_whole_rows(spark, sf0001):
     trips = reports.source_trips(spark, sf0001)
     shuffles = [line for line in plan(upkeep.day_differences(trips, trips)).split("\n") if "hashpartitioning" in line]
     assert shuffles and not any("start_station_name" in line for line in shuffles)
+
+
+def test_rows_are_not_shuffled_to_find_few_conflicts(spark, sf001, workdir):
+    trips = reports.source_trips(spark, sf001)
+    upkeep.judge_trips(trips).write.parquet(f"{workdir}/judged")
+    before = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "100k")
+    try:
+        held = upkeep.rows_set_aside(trips, spark.read.parquet(f"{workdir}/judged"), f"{workdir}/conflicting")
+        assert "hashpartitioning" not in plan(held)
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", before)
