@@ -1,8 +1,12 @@
+import re
+
 import pytest
 
 from conftest import assert_same
+from spokewise.operators import quality as O
 from spokewise.plans import quality as Q
 from spokewise.plans import reports as R
+from spokewise.schema import RAW_TRIP_SCHEMA
 
 CASES = [
     (Q.source_scan_job, Q.SOURCE_SCAN_SQL),
@@ -27,3 +31,21 @@ CASES = [
 def test_quality_matches_sql(spark, request, scale, job, sql):
     tables = request.getfixturevalue(scale)
     assert_same(job(spark, tables), tables, sql)
+
+
+def made_up_trips(spark):
+    """Rows invented for the tests: a repeated row, and two that differ only in which value is null."""
+    row = lambda trip, kind, bike: (trip, kind, bike, None, None, None, None, None, None, None)
+    rows = [row("1", "a", None), row("1", None, "a"), row("2", "b", "b"), row("2", "b", "b"), row("x", "c", "d"), row("x", "d", "c")]
+    return spark.createDataFrame(rows, RAW_TRIP_SCHEMA)
+
+
+def first_keys(df):
+    """Grouping keys of the aggregation that reads the source: what each task holds for every row."""
+    return re.findall(r"HashAggregate\(keys=\[(.*?)\], functions=\[partial_", df._jdf.queryExecution().executedPlan().toString())[-1]
+
+
+def test_repeated_rows_are_first_counted_by_hash(spark):
+    found = O.repeated_rows(made_up_trips(spark))
+    assert [(r.trip_id, r.copies) for r in found.collect()] == [("2", 2)]
+    assert "subscriber_type" not in first_keys(O.repeated_rows(made_up_trips(spark)))
