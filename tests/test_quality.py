@@ -49,3 +49,9 @@ def test_repeated_rows_are_first_counted_by_hash(spark):
     found = O.repeated_rows(made_up_trips(spark))
     assert [(r.trip_id, r.copies) for r in found.collect()] == [("2", 2)]
     assert "subscriber_type" not in first_keys(O.repeated_rows(made_up_trips(spark)))
+
+
+def test_conflicting_versions_are_counted_by_hash(spark):
+    found = O.conflicting_trip_versions(made_up_trips(spark))
+    assert [tuple(r) for r in found.collect()] == [(1, 2, 2)]
+    assert "subscriber_type" not in first_keys(O.conflicting_trip_versions(made_up_trips(spark)))
