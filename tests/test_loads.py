@@ -7,9 +7,10 @@ from pyspark.sql import functions as F
 from conftest import assert_same
 from edge_rows import EDGE_ROWS, edge_source
 from spokewise.plans import loads as L
+from spokewise.schema import STORED_TRIP_SCHEMA
 from spokewise.sources import catalog, fs
 from spokewise.sources.dataset import read_partitioned
-from spokewise.sources.sinks import compact_partitions, write_partitioned
+from spokewise.sources.sinks import compact_partitions, replace_days, write_partitioned
 from spokewise.operators.transforms import to_stored
 
 D = dt.date
@@ -172,3 +173,12 @@ def test_file_counts_skip_hidden_staging_folders(spark, workdir):
     assert fs.partition_file_counts(spark, root, D(2024, 1, 1), D(2024, 1, 1)) == [
         (D(2024, 1, 1), 0, 1), (D(2024, 1, 1), 7, 1), (D(2024, 1, 1), 8, 1)
     ]
+
+
+def test_written_partitions_are_told_for_days_before_1970(spark, workdir):
+    """One row made up for the test, an hour before the epoch."""
+    day = dt.date(1969, 12, 31)
+    start = dt.datetime(1969, 12, 31, 23, 0, tzinfo=dt.timezone.utc)
+    rows = spark.createDataFrame([(1, None, None, None, start, None, None, None, None, None, day, 23)], STORED_TRIP_SCHEMA)
+    result = replace_days(rows, f"{workdir}/trips")
+    assert (result.written, result.cleared, result.written_rows) == ([(day, 23)], [], 1)
