@@ -5,6 +5,7 @@ import os
 import pytest
 
 from edge_rows import edge_source, ts
+from spokewise.operators.transforms import to_stored
 from spokewise.plans import loads as L
 from spokewise.plans import revisions as V
 from spokewise.schema import REVISION_SCHEMA
@@ -83,3 +84,36 @@ def test_running_report_reads_a_snapshot_and_the_newest_batches(spark, workdir,
     snapshot, batches = running.changelog_folders(spark, out)
     assert [os.path.basename(p) for p in snapshot + batches] == ["before=8", "batch_id=8", "batch_id=9", "batch_id=10"]
     assert {tuple(r) for r in running.latest_by_key(spark, out, schema, ["day"]).collect()} == {(0, 9), (1, 10), (2, 8), (7, 10)}
+
+
+def test_publication_repeated_after_its_swap_changes_nothing(spark, workdir, monkeypatch):
+    root = os.path.join(workdir, "trips")
+    L.full_history_load(edge_source(spark), root)
+    before = read_partitioned(spark, root).count()
+    note = sinks._note_unpublished
+
+    def stop_when_clearing(spark, root, notes):
+        if not notes:
+            raise Stopped
+        note(spark, root, notes)
+
+    with monkeypatch.context() as patched:
+        patched.setattr(sinks, "_note_unpublished", stop_when_clearing)
+        with pytest.raises(Stopped):
+            V.merge_revisions(spark, root, corrections(spark, (9, 90)), ts(2024, 1, 31), ts(2024, 3, 1))
+    sinks.finish_publishing(spark, root)
+    assert read_partitioned(spark, root).count() == before and duration(spark, root) == [90]
+
+
+def test_compaction_uses_more_tasks_for_more_bytes(spark, workdir, monkeypatch):
+    root = os.path.join(workdir, "trips")
+    for _ in range(2):
+        sinks.write_partitioned(to_stored(edge_source(spark)), root)
+    monkeypatch.setattr(sinks, "COMPACTION_BYTES", 1, raising=False)
+    spark.conf.set("spark.sql.shuffle.partitions", "1")
+    try:
+        sinks.compact_partitions(spark, root)
+    finally:
+        spark.conf.set("spark.sql.shuffle.partitions", "8")
+    tasks = {os.path.basename(f).split("-")[1] for f in read_partitioned(spark, root).inputFiles()}
+    assert len(tasks) > 1
