@@ -1,9 +1,11 @@
 import os
+from pathlib import Path
 
 import pytest
 
 from conftest import assert_same
 from edge_rows import EDGE_ROWS, edge_source
+from spokewise.sources import fs
 from spokewise.sources.dataset import read_partitioned
 from spokewise.streaming import ingest, jobs as S, running
 
@@ -55,3 +57,18 @@ def test_running_counts_resume_from_checkpoint(spark, workdir):
     running.start_changelog(running.trips_per_day_updates(ingest.trip_stream(spark, source + "/*")), out, cp).awaitTermination()
     got = {r.date.isoformat(): r.trip_count for r in running.latest_by_key(spark, out, "date date, trip_count bigint", ["date"]).collect()}
     assert got == {"2023-12-31": 1, "2024-01-01": 3, "2024-01-03": 3}
+
+
+def test_new_days_move_as_one_folder(spark, workdir):
+    """Files join those of a stored hour; a day that is not stored yet moves whole."""
+    staged, root = Path(workdir, "staged"), Path(workdir, "root")
+    old, new, hour = "partition_date=2024-01-01", "partition_date=2024-01-02", "partition_hour=5"
+    for folder in (staged / old / hour, staged / new / hour, root / old / hour):
+        folder.mkdir(parents=True)
+    for file in (staged / old / hour / "part-1", staged / new / hour / "part-2", root / old / hour / "part-0"):
+        file.write_text(file.name)
+    for _ in range(2):  # as after a stop
+        fs.move_partitions(spark, str(staged), str(root))
+        found = {str(f.relative_to(root)): f.read_text() for f in root.rglob("part-*")}
+        assert found == {f"{old}/{hour}/part-0": "part-0", f"{old}/{hour}/part-1": "part-1", f"{new}/{hour}/part-2": "part-2"}
+    assert not (staged / new).exists()
